@@ -96,17 +96,19 @@ def unigrams(tokens: Column) -> Column:
 def ngrams(tokens: Column, n: int) -> Column:
     """n-grams of adjacent words joined by ``_``; any non-word token breaks them.
 
-    ``tokens`` should be a column reference (not a long expression), since it is
-    read once per element inside the lambda.
+    The n shifted slices are zipped first, so the lambda only sees its own
+    element: nothing inside it reads the whole token array again.
     """
-    head = F.slice(tokens, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0)))
+    m = F.greatest(F.size(tokens) - (n - 1), F.lit(0))
+    names = [f"w{k}" for k in range(n)]
+    shifted = F.arrays_zip(*[F.slice(tokens, k + 1, m).alias(name) for k, name in enumerate(names)])
 
-    def gram(_t: Column, i: Column) -> Column:
-        parts = [F.get(tokens, i + k) for k in range(n)]
+    def gram(z: Column) -> Column:
+        parts = [z[name] for name in names]
         ok = reduce(lambda a, b: a & b, [is_word(p) for p in parts])
         return F.when(ok, F.concat_ws("_", *parts))
 
-    return F.filter(F.transform(head, gram), lambda g: g.isNotNull())
+    return F.filter(F.transform(shifted, gram), lambda g: g.isNotNull())
 
 
 def joined(words: Column) -> Column:

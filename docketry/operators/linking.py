@@ -72,8 +72,8 @@ def lower_citations(keys: DataFrame, lower: DataFrame, exact: bool = False) -> D
     tails = lower.select(
         F.col("opinion_id").alias("lower_id"),
         "jurisdiction",
-        F.explode(D.citation_tails(F.col("opinion"), reach)).alias("tail"),
-    )
+        F.explode_outer(D.citation_tails(F.col("opinion"), reach)).alias("tail"),
+    ).where(F.col("tail").isNotNull())
     cut = F.array(
         *[
             F.struct(F.lit(n).alias("n"), F.substring("tail", 1, n).alias("prefix"),
