@@ -37,40 +37,47 @@ def _year_span(opinions: DataFrame, courts: DataFrame) -> DataFrame:
     return c.select("court_id", "first_year", F.posexplode(years).alias("group_pos", "year"))
 
 
-def write_nested_corpus(opinions: DataFrame, courts: DataFrame, path: str) -> str:
-    """One JSON file per court (folder ``court_id=<id>``), records in opinion_id order."""
-    span = _year_span(opinions, courts)
-    firsts = opinions.groupBy("court_id", "year").agg(F.min("opinion_id").alias("_first"))
+def write_nested(
+    records: DataFrame, groups: DataFrame, keys: DataFrame, key: str, order: str, path: str
+) -> str:
+    """One JSON file per row of ``keys``: its ``groups`` (``key, group_pos``) as lists of records.
+
+    ``records`` hold ``key, group_pos, <order>`` and the case fields; a group
+    without records is written as ``[]`` and a key without groups as ``[]``.
+    """
+    firsts = records.groupBy(key, "group_pos").agg(F.min(order).alias("_first"))
     rec = F.to_json(F.struct(*[F.col(c) for c in _FIELDS]))
-    recs = (
-        opinions.join(span, ["court_id", "year"])
-        .join(firsts, ["court_id", "year"])
-        .select(
-            "court_id", "group_pos", F.lit(1).alias("_part"), F.col("opinion_id").alias("_item"),
-            element_line(rec, F.col("opinion_id") == F.col("_first")).alias("line"),
-        )
-    )
-    opens = span.select(
-        "court_id", "group_pos", F.lit(0).alias("_part"), F.lit(0).cast("long").alias("_item"),
-        F.when(F.col("group_pos") == 0, F.lit("[")).otherwise(F.lit(",[")).alias("line"),
+    body = records.join(firsts, [key, "group_pos"]).select(
+        key, "group_pos", F.lit(1).alias("_part"), F.col(order).cast("long").alias("_item"),
+        element_line(rec, F.col(order) == F.col("_first")).alias("line"),
     )
-    closes = span.select(
-        "court_id", "group_pos", F.lit(2).alias("_part"), F.lit(0).cast("long").alias("_item"),
-        F.lit("]").alias("line"),
+    g = groups.select(key, "group_pos")
+    zero = F.lit(0).cast("long").alias("_item")
+    opens = g.select(key, "group_pos", F.lit(0).alias("_part"), zero,
+                     F.when(F.col("group_pos") == 0, F.lit("[")).otherwise(F.lit(",[")).alias("line"))
+    closes = g.select(key, "group_pos", F.lit(2).alias("_part"), zero, F.lit("]").alias("line"))
+    keys = keys.select(key).distinct()
+    edges = keys.select(key, F.lit(-1).alias("group_pos"), F.lit(0).alias("_part"), zero, F.lit("[").alias("line"))
+    edges = edges.unionByName(
+        keys.select(key, F.lit(2**31 - 1).alias("group_pos"), F.lit(0).alias("_part"), zero, F.lit("]").alias("line"))
     )
-    c = courts.select("court_id")
-    edges = c.select("court_id", F.lit(-1).alias("group_pos"), F.lit(0).alias("_part"),
-                     F.lit(0).cast("long").alias("_item"), F.lit("[").alias("line")).unionByName(
-        c.select("court_id", F.lit(2**31 - 1).alias("group_pos"), F.lit(0).alias("_part"),
-                 F.lit(0).cast("long").alias("_item"), F.lit("]").alias("line"))
+    lines = body.unionByName(opens).unionByName(closes).unionByName(edges)
+    return write_documents_by(lines, key, ["group_pos", "_part", "_item"], path)
+
+
+def write_nested_corpus(opinions: DataFrame, courts: DataFrame, path: str) -> str:
+    """One JSON file per court (folder ``court_id=<id>``), records in opinion_id order."""
+    span = _year_span(opinions, courts)
+    records = opinions.join(span, ["court_id", "year"]).select(
+        "court_id", "group_pos", "opinion_id", *_FIELDS
     )
-    lines = recs.unionByName(opens).unionByName(closes).unionByName(edges)
-    return write_documents_by(lines, "court_id", ["group_pos", "_part", "_item"], path)
+    groups = span.select("court_id", "group_pos")
+    return write_nested(records, groups, courts.select("court_id"), "court_id", "opinion_id", path)
 
 
 def parse_nested_corpus(spark: SparkSession, path: str) -> DataFrame:
     """``(court_id, years)`` per stored file; ``court_id`` comes from the folder name."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     cid = F.col("court_id").cast("int") if "court_id" in raw.columns else F.lit(None).cast("int")
     return raw.select(cid.alias("court_id"), F.from_json("value", NESTED).alias("years"))
 
