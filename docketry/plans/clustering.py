@@ -76,3 +76,13 @@ def cluster_opinions(
     return model.transform(test_vec).select(
         F.col("doc").alias("opinion_id"), F.col("cluster").cast("int").alias("cluster")
     )
+
+
+# Reference SQL (DuckDB) for split_every_nth.
+SUPREME_SPLIT_SQL = """
+SELECT opinion_id, seq, CASE WHEN seq % 10 = 0 THEN 'test' ELSE 'train' END AS split
+FROM (
+  SELECT o.opinion_id, row_number() OVER (ORDER BY o.opinion_id) - 1 AS seq
+  FROM opinions o JOIN courts c USING (court_id) WHERE c.level = 'supreme'
+)
+"""

@@ -92,3 +92,14 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     CR.missing_case_pages(c.parsed, c.pages, c.stored, c.base).write.parquet(f"{out_dir}/missing_case_pages")
     CR.chain_stops(c.chains(), c.parsed, c.stored, c.base).write.parquet(f"{out_dir}/pagination_stops")
     return corpus
+
+
+# Reference SQL (DuckDB) for latest_page_fetches.
+LATEST_FETCHES_SQL = """
+WITH ok AS (
+  SELECT url, page_id, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM court_pages WHERE status = 200 AND html IS NOT NULL
+), n AS (SELECT url, count(*) AS n_fetches FROM court_pages GROUP BY url)
+SELECT ok.url, ok.page_id, ok.fetched_at, n.n_fetches FROM ok JOIN n USING (url) WHERE ok.rn = 1
+"""

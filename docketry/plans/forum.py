@@ -66,3 +66,50 @@ def approx_distinct_commenters_by_parent(spark: SparkSession, tables_dir: str, r
         F.count(F.lit(1)).alias("n_comments"),
         F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+PROJECTED_COMMENTS_SQL = """
+SELECT id, body, created_utc, author_flair_text, score, substr(link_id, 4) AS link_id
+FROM (SELECT DISTINCT id, body, created_utc, author_flair_text, score, link_id FROM comments)
+"""
+
+KEPT_COMMENTS_SQL = f"""
+SELECT * FROM ({PROJECTED_COMMENTS_SQL})
+WHERE body IS NOT NULL AND strpos(body, '/s') = 0 AND strpos(body, '&gt:') = 0
+"""
+
+SAMPLED_COMMENTS_SQL = f"""
+SELECT * FROM ({PROJECTED_COMMENTS_SQL})
+WHERE ('0x' || substr(md5('3:' || id), 1, 8))::UBIGINT / 4294967296.0 < 0.1
+"""
+
+PARENTED_COMMENTS_SQL = f"""
+SELECT k.id, k.link_id, k.body, k.created_utc, k.author_flair_text, k.score,
+       s.title AS submissions_title, s.score AS submission_score
+FROM ({KEPT_COMMENTS_SQL}) k JOIN submissions s ON k.link_id = s.id
+"""
+
+LABELLED_COMMENTS_SQL = """
+SELECT c.id, l._c3 AS polarity_text, c.body
+FROM polarity_labels l JOIN (SELECT DISTINCT id, body FROM comments) c ON l._c0 = c.id
+"""
+
+COMMENT_SPLITS_SQL = f"""
+SELECT id,
+  CASE WHEN ('0x' || substr(md5('0:' || id), 1, 8))::UBIGINT / 4294967296.0 < 0.5 THEN 'train' ELSE 'test' END AS pos_split,
+  CASE WHEN ('0x' || substr(md5('1:' || id), 1, 8))::UBIGINT / 4294967296.0 < 0.5 THEN 'train' ELSE 'test' END AS neg_split
+FROM ({LABELLED_COMMENTS_SQL})
+"""
+
+BINARIZED_LABELS_SQL = """
+SELECT id, polarity,
+       CASE WHEN polarity = 1 THEN 1 ELSE 0 END AS pos,
+       CASE WHEN polarity = -1 THEN 1 ELSE 0 END AS neg
+FROM (
+  SELECT _c0 AS id,
+         CASE WHEN regexp_full_match(trim(_c3), '[+-]?[0-9]+') THEN TRY_CAST(trim(_c3) AS INTEGER) END AS polarity
+  FROM polarity_labels
+)
+"""

@@ -157,3 +157,16 @@ def stage_training_parquet(spark: SparkSession, tables_dir: str, out_dir: str |
     return staged_data.withColumn("set", F.lit("data")).unionByName(
         staged_labels.withColumn("set", F.lit("labels"))
     ).select("set", "example_id", "title", "url", "opinion", "summary", *LB.LABEL_FIELDS)
+
+
+# Reference SQL (DuckDB) for annotation_progress.
+ANNOTATOR_PROGRESS_SQL = """
+SELECT annotator,
+       count(*) AS n_answers,
+       count(*) FILTER (WHERE code IS NULL OR code NOT IN ('a', 'r', 'b')) AS n_invalid,
+       count(DISTINCT opinion_id) FILTER (WHERE code IN ('a', 'r', 'b')) AS n_opinions,
+       min(answered_at) AS first_at,
+       max(answered_at) AS last_at
+FROM (SELECT DISTINCT * FROM annotations)
+GROUP BY annotator
+"""

@@ -104,3 +104,20 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
         rows = both.where(F.col("side") == side).drop("side", "opinion_id")
         E.write_examples(rows, f"{out_dir}/{name}", order_col="example_id", id_col="example_id")
     return both
+
+
+# Reference SQL (DuckDB) for corpus_audit.
+CORPUS_AUDIT_SQL = """
+WITH last AS (SELECT max(year) AS y FROM opinions),
+per AS (
+  SELECT court_id, count(*) AS n, count(DISTINCT year) AS ny, list(DISTINCT year) AS ys
+  FROM opinions GROUP BY court_id
+)
+SELECT c.court_id, c.level,
+       coalesce(per.n, 0) AS n_records,
+       coalesce(per.ny, 0)::INTEGER AS n_years,
+       list_sort(list_filter(
+         CASE WHEN last.y >= c.first_year THEN range(c.first_year, last.y + 1) ELSE [] END,
+         lambda y: NOT list_contains(coalesce(per.ys, []), y)))::INTEGER[] AS empty_years
+FROM courts c CROSS JOIN last LEFT JOIN per USING (court_id)
+"""
