@@ -1,5 +1,6 @@
 """Comparing a Spark result with a DuckDB reference query over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -27,15 +28,23 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
+def _missing(x) -> bool:
+    if isinstance(x, (list, tuple)) or hasattr(x, "tolist"):
+        return False
+    return bool(pd.isna(x))
+
+
 def rows(df: pd.DataFrame, columns) -> list:
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(None if _missing(x) else _norm(x) for x in rec))
     return sorted(out, key=repr)
 
 
