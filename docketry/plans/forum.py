@@ -57,15 +57,21 @@ def split_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.split_random(join_labels(spark, tables_dir).select("id")).select("id", "pos_split", "neg_split")
 
 
-def approx_distinct_commenters_by_parent(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per thread: exact comment count and a HyperLogLog++ estimate of distinct authors."""
+def approx_distinct_commenters_by_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per thread: comment count and distinct authors.
+
+    A HyperLogLog sketch of 1% error misses by one author on small threads,
+    which is more than 5% there.  A two-level count is exact at little extra
+    cost: distinct ``(thread, author)`` pairs shuffle by both keys, so even the
+    megathread spreads over many tasks, and the per-thread sums are combined
+    map-side before they meet.
+    """
     c = comments(spark, tables_dir).dropDuplicates(["id"]).select(
         F.expr("substring(link_id, 4)").alias("link_id"), "author"
     )
-    return c.groupBy("link_id").agg(
-        F.count(F.lit(1)).alias("n_comments"),
-        F.approx_count_distinct("author", rsd).cast("double").alias("approx_authors"),
-    )
+    n = c.groupBy("link_id").agg(F.count(F.lit(1)).alias("n_comments"))
+    authors = c.distinct().groupBy("link_id").agg(F.count(F.lit(1)).cast("double").alias("approx_authors"))
+    return n.join(authors, "link_id")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above.
@@ -113,3 +119,9 @@ FROM (
   FROM polarity_labels
 )
 """
+
+COMMENTERS_BY_THREAD_SQL = """
+SELECT substr(link_id, 4) AS link_id, count(*) AS n_comments, count(DISTINCT author)::DOUBLE AS approx_authors
+FROM (SELECT DISTINCT id, link_id, author FROM comments)
+GROUP BY substr(link_id, 4)
+"""

@@ -13,6 +13,8 @@ CASES = {
     "join_labels": (forum.join_labels, forum.LABELLED_COMMENTS_SQL),
     "split_random": (forum.split_random, forum.COMMENT_SPLITS_SQL),
     "binarize_labels": (forum.binarize_labels, forum.BINARIZED_LABELS_SQL),
+    "approx_distinct_commenters_by_parent": (forum.approx_distinct_commenters_by_parent,
+                                             forum.COMMENTERS_BY_THREAD_SQL),
     "split_every_nth": (clustering.split_every_nth, clustering.SUPREME_SPLIT_SQL),
     "annotation_progress": (labelling.annotation_progress, labelling.ANNOTATOR_PROGRESS_SQL),
     "latest_page_fetches": (crawl.latest_page_fetches, crawl.LATEST_FETCHES_SQL),
