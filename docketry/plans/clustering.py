@@ -15,11 +15,11 @@ from docketry.operators import cluster as K
 from docketry.operators import linking as L
 from docketry.operators import select as S
 from docketry.operators import tfidf as TF
-from docketry.session import read_table, work_dir
+from docketry.session import read_table, spread, work_dir
 
 
 def supreme_opinions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.uppers(read_table(spark, tables_dir, "opinions"), read_table(spark, tables_dir, "courts"))
+    return L.uppers(spread(read_table(spark, tables_dir, "opinions")), read_table(spark, tables_dir, "courts"))
 
 
 def split_every_nth(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

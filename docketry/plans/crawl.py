@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docketry.operators import crawl as CR
 from docketry.operators.select import exclude_titles as _exclude_titles
 from docketry.operators.select import resolve_links as _resolve
-from docketry.session import read_table, work_dir
+from docketry.session import read_table, spread, work_dir
 from docketry.sources import corpus as CO
 from docketry.sources import pages as PG
 
@@ -24,7 +24,7 @@ class Crawl:
     def __init__(self, spark: SparkSession, tables_dir: str, base: str = CR.BASE):
         self.base = base
         self.pages = read_table(spark, tables_dir, "court_pages")
-        self.stored = PG.stored_pages(self.pages)
+        self.stored = PG.stored_pages(spread(self.pages))
         self.parsed = PG.read_pages(self.stored).persist(StorageLevel.MEMORY_AND_DISK)
 
     def year_links(self) -> DataFrame:

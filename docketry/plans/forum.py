@@ -23,7 +23,9 @@ def project_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclude_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.exclude_patterns(project_comments(spark, tables_dir))
+    # Repeated rows are identical, so filtering before the deduplication
+    # shuffle gives the same rows and moves fewer of them.
+    return S.project_comments(S.exclude_patterns(comments(spark, tables_dir)))
 
 
 def sample_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 3) -> DataFrame:
@@ -41,7 +43,7 @@ def prepared_comments(spark: SparkSession, tables_dir: str, fraction: float | No
     c = comments(spark, tables_dir)
     if fraction is not None:
         c = S.sample_rows(c, "id", fraction, seed)
-    kept = S.exclude_patterns(S.project_comments(c))
+    kept = S.project_comments(S.exclude_patterns(c))
     return S.join_parents(kept, read_table(spark, tables_dir, "submissions"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators import linking as L
 from docketry.operators.reports import corpus_audit as _corpus_audit
-from docketry.session import read_table, work_dir
+from docketry.session import read_table, spread, work_dir
 from docketry.sources import examples as E
 
 
@@ -27,7 +27,7 @@ class Corpus:
 
 
 def load_corpus(spark: SparkSession, tables_dir: str) -> Corpus:
-    opinions = read_table(spark, tables_dir, "opinions")
+    opinions = spread(read_table(spark, tables_dir, "opinions"))
     courts = read_table(spark, tables_dir, "courts")
     upper = L.uppers(opinions, courts)
     lower = L.lowers(opinions, courts)

@@ -37,3 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/docketry-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table scan over at least the cluster's parallelism before CPU-heavy row work.
+
+    Regexes over whole opinions and HTML parsing cost far more than moving the
+    rows once.  A scan that already has enough partitions (any large input) is
+    returned unchanged.  Use it on scans: counting the partitions of a frame
+    that follows a shuffle would run that shuffle first.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

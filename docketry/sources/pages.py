@@ -68,9 +68,13 @@ def latest_page_fetches(pages: DataFrame) -> DataFrame:
 
 
 def stored_pages(pages: DataFrame) -> DataFrame:
-    """``(url, page_id, html)``: the page that stands for each url."""
-    best = latest_page_fetches(pages).select("url", "page_id")
-    return successful(pages).select("page_id", "html").join(best, "page_id").select("url", "page_id", "html")
+    """``(url, page_id, html)``: the page that stands for each url.
+
+    Only the narrow ``(url, page_id)`` choice is aggregated; the html stays
+    where it was read and meets that choice in a join on ``page_id``.
+    """
+    best = latest_page_fetches(pages).select("page_id")
+    return successful(pages).select("url", "page_id", "html").join(best, "page_id", "left_semi")
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
