@@ -86,3 +86,30 @@ def test_staging_refuses_an_existing_path(spark, scratch):
     with pytest.raises(Exception):
         labelling.stage_parquet(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_label_csv_round_trip_is_positional(spark, tables, scratch):
+    from docketry.sources import files
+
+    labels = read_table(spark, tables, "polarity_labels")
+    path = files.write_label_csv(labels, os.path.join(scratch, "labels_csv"))
+    back = files.read_label_csv(spark, path)
+    assert back.columns == ["_c0", "_c1", "_c2", "_c3"]
+    def norm(rows):
+        return sorted(tuple("" if v is None else v for v in r) for r in rows)
+
+    assert norm(back.collect()) == norm(labels.collect())
+
+
+def test_json_lines_with_declared_schema(spark, scratch):
+    from pyspark.sql import types as T
+
+    from docketry.sources import files
+
+    path = os.path.join(scratch, "lines")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.json"), "w") as f:
+        f.write('{"opinion": "a\\nb"}\n{"opinion": null}\n{}\n')
+    schema = T.StructType([T.StructField("opinion", T.StringType()), T.StructField("summary", T.StringType())])
+    rows = files.read_json_lines(spark, path, schema).collect()
+    assert [(r.opinion, r.summary) for r in rows] == [("a\nb", None), (None, None), (None, None)]
