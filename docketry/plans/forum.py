@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketry.operators import labels as LB
 from docketry.operators import select as S
 from docketry.session import read_table
+from docketry.sources.files import read_label_csv
 
 
 def comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +48,10 @@ def prepared_comments(spark: SparkSession, tables_dir: str, fraction: float | No
     return S.join_parents(kept, read_table(spark, tables_dir, "submissions"))
 
 
-def join_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.join_labels(read_table(spark, tables_dir, "polarity_labels"), comments(spark, tables_dir))
+def join_labels(spark: SparkSession, tables_dir: str, labels_csv: str | None = None) -> DataFrame:
+    """Polarity marks with the comment text; ``labels_csv`` reads them from headerless CSV instead."""
+    labels = read_label_csv(spark, labels_csv) if labels_csv else read_table(spark, tables_dir, "polarity_labels")
+    return S.join_labels(labels, comments(spark, tables_dir))
 
 
 def binarize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

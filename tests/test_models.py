@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.operators import classify as C
-from docketry.operators import cluster as K
 from docketry.operators import tfidf as TF
 from docketry.plans import clustering as PC
 from docketry.plans import models as PM
@@ -87,3 +86,13 @@ def test_polarity_classifiers_train_save_and_reload(spark, tables, scratch):
     scored = PM.score_comments(spark, tables, model_dir).toPandas()
     assert set(scored.my_pos_label) <= {0, 1} and set(scored.my_neg_label) <= {0, 1}
     assert not math.isnan(res["pos"].test_auc)
+
+
+def test_polarity_job_reads_headerless_csv(spark, tables, scratch):
+    from docketry.plans import forum
+    from docketry.session import read_table
+    from docketry.sources import files
+
+    path = files.write_label_csv(read_table(spark, tables, "polarity_labels"), os.path.join(scratch, "csv"))
+    a = forum.join_labels(spark, tables, labels_csv=path).count()
+    assert a == forum.join_labels(spark, tables).count()
