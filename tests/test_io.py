@@ -113,3 +113,22 @@ def test_json_lines_with_declared_schema(spark, scratch):
     schema = T.StructType([T.StructField("opinion", T.StringType()), T.StructField("summary", T.StringType())])
     rows = files.read_json_lines(spark, path, schema).collect()
     assert [(r.opinion, r.summary) for r in rows] == [("a\nb", None), (None, None), (None, None)]
+
+
+def test_examples_round_trip_law(spark, tables, scratch):
+    written = labelling.labelled_examples(spark, tables).drop("opinion_id").toPandas().sort_values("example_id")
+    back = labelling.examples_round_trip(spark, tables, os.path.join(scratch, "rt")).toPandas().sort_values("pos")
+    assert list(back.pos) == list(range(len(back)))
+    assert list(back.example_id) == list(written.example_id)
+    for c in ("title", "url", "opinion", "summary"):
+        assert list(back[c]) == list(written[c])
+    assert list(back.labeled.isna()) == list(written.labeled.isna())
+
+
+def test_staging_keeps_both_sets(spark, tables, scratch):
+    staged = labelling.stage_training_parquet(spark, tables, os.path.join(scratch, "stage")).toPandas()
+    data = staged[staged.set == "data"]
+    labels = staged[staged.set == "labels"]
+    assert len(data) == len(labels) > 0
+    assert data.labeled.isna().all() and data.affirmed.isna().all()
+    assert labels.labeled.notna().any()

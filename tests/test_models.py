@@ -96,3 +96,25 @@ def test_polarity_job_reads_headerless_csv(spark, tables, scratch):
     path = files.write_label_csv(read_table(spark, tables, "polarity_labels"), os.path.join(scratch, "csv"))
     a = forum.join_labels(spark, tables, labels_csv=path).count()
     assert a == forum.join_labels(spark, tables).count()
+
+
+def test_tfidf_matches_brute_force(spark, tables):
+    import re
+    from collections import Counter
+
+    docs = PC._split_docs(spark, tables).toPandas()
+    train = docs[docs.split == "train"]
+    stop = set(TF.english_stop_words())
+    pattern = re.compile(r"(?u)\b\w\w+\b")
+    counts = {o: Counter(t for t in pattern.findall(text.lower()) if t not in stop)
+              for o, text in zip(train.opinion_id, train.opinion)}
+    n = len(counts)
+    df = Counter(t for c in counts.values() for t in c)
+    want = {}
+    for o, c in counts.items():
+        w = {t: k * (math.log((1 + n) / (1 + df[t])) + 1) for t, k in c.items()}
+        norm = math.sqrt(sum(v * v for v in w.values()))
+        want.update({(o, t): v / norm for t, v in w.items()})
+    got = {(r.opinion_id, r.term): r.weight for r in PC.fit_tfidf(spark, tables).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9
