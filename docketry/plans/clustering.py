@@ -78,7 +78,7 @@ def cluster_opinions(
     )
 
 
-# Reference SQL (DuckDB) for split_every_nth.
+# Expected-result SQL (DuckDB) for split_every_nth.
 SUPREME_SPLIT_SQL = """
 SELECT opinion_id, seq, CASE WHEN seq % 10 = 0 THEN 'test' ELSE 'train' END AS split
 FROM (

@@ -94,7 +94,7 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return corpus
 
 
-# Reference SQL (DuckDB) for latest_page_fetches.
+# Expected-result SQL (DuckDB) for latest_page_fetches.
 LATEST_FETCHES_SQL = """
 WITH ok AS (
   SELECT url, page_id, fetched_at,

@@ -79,7 +79,7 @@ def approx_distinct_commenters_by_parent(spark: SparkSession, tables_dir: str) -
     return n.join(authors, "link_id")
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs above.
 
 PROJECTED_COMMENTS_SQL = """
 SELECT id, body, created_utc, author_flair_text, score, substr(link_id, 4) AS link_id

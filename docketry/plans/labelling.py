@@ -159,7 +159,7 @@ def stage_training_parquet(spark: SparkSession, tables_dir: str, out_dir: str |
     ).select("set", "example_id", "title", "url", "opinion", "summary", *LB.LABEL_FIELDS)
 
 
-# Reference SQL (DuckDB) for annotation_progress.
+# Expected-result SQL (DuckDB) for annotation_progress.
 ANNOTATOR_PROGRESS_SQL = """
 SELECT annotator,
        count(*) AS n_answers,

@@ -106,7 +106,7 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return both
 
 
-# Reference SQL (DuckDB) for corpus_audit.
+# Expected-result SQL (DuckDB) for corpus_audit.
 CORPUS_AUDIT_SQL = """
 WITH last AS (SELECT max(year) AS y FROM opinions),
 per AS (

@@ -1,4 +1,4 @@
-"""Library jobs against their DuckDB reference SQL."""
+"""Library jobs against their DuckDB expected-result SQL."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_expected_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), tables_dir, sql)
