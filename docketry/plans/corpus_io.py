@@ -22,11 +22,17 @@ def write_nested_corpus(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def read_nested_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each court's corpus as nested JSON, then read and flatten it in order."""
-    path = f"{out_dir or work_dir(spark, 'nested')}/corpus"
+    """Store each court's corpus as nested JSON, then read and flatten it in order.
+
+    Year lists stored as null are skipped and written to ``null_year_groups``.
+    """
+    out_dir = out_dir or work_dir(spark, "nested")
+    path = f"{out_dir}/corpus"
     opinions, courts = _tables(spark, tables_dir)
     CO.write_nested_corpus(opinions, courts, path)
-    return CO.read_nested_corpus(spark, path)
+    parsed = CO.parse_nested_corpus(spark, path)
+    CO.null_year_groups(parsed).write.mode("errorifexists").parquet(f"{out_dir}/null_year_groups")
+    return CO.flatten_nested_corpus(parsed)
 
 
 def null_year_groups(spark: SparkSession, path: str) -> DataFrame:

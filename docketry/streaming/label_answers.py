@@ -4,17 +4,19 @@ Per (example, annotator) the state holds the first valid answer by attempt,
 then answered_at, then answer_id.  The minimum does not care about arrival
 order or repeats, so a late answer with a lower attempt still wins and a
 repeated row changes nothing.  Each micro-batch upserts the changed
-(example, annotator) answers; the label table merges the two annotators.
+(example, annotator) answers, then recomputes and upserts the combined labels
+(primary first, gaps from the secondary) of just the examples it touched.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketry.operators import labels as LB
-from docketry.streaming.tables import read_current, upsert_batch
+from docketry.streaming.tables import read_current
 
 ANNOTATIONS = T.StructType(
     [
@@ -28,6 +30,39 @@ ANNOTATIONS = T.StructType(
 )
 
 
+def _labels_of(answers: DataFrame, examples: DataFrame, annotators: tuple[str, str]) -> DataFrame:
+    """Combined labels of ``examples`` from current ``(example_id, annotator, code)`` answers."""
+    ex = examples.select("example_id")
+
+    def side(who: str) -> DataFrame:
+        code = answers.where(F.col("annotator") == who).select("example_id", "code")
+        out = ex.join(code, "example_id", "left")
+        flags = {f: F.when(F.col("code").isNotNull(), (F.col("code") == c).cast("int"))
+                 for c, f in LB.CLASS_OF_CODE.items()}
+        flags["labeled"] = F.when(F.col("code").isNotNull(), F.lit(True))
+        return out.withColumns(flags).drop("code")
+
+    merged = LB.merge_labels(side(annotators[0]), side(annotators[1]))
+    return merged.select("example_id", *LB.LABEL_FIELDS)
+
+
+def _current_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
+    # Each (example, annotator) row holds the running minimum, so its latest batch is its best answer.
+    return read_current(spark, answers_dir, ["example_id", "annotator"])
+
+
+def _upsert(spark: SparkSession, table_dir: str, annotators: tuple[str, str]):
+    answers_dir, labels_dir = f"{table_dir}/answers", f"{table_dir}/labels"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{answers_dir}/batch={batch_id}")
+        touched = batch.select("example_id").distinct()
+        labels = _labels_of(_current_answers(spark, answers_dir).join(touched, "example_id"), touched, annotators)
+        labels.write.mode("overwrite").parquet(f"{labels_dir}/batch={batch_id}")
+
+    return write
+
+
 def run_label_answers(
     spark: SparkSession,
     source_dir: str,
@@ -37,7 +72,11 @@ def run_label_answers(
     annotators: tuple[str, str] = ("reviewer_a", "reviewer_b"),
     files_per_trigger: int = 1,
 ) -> None:
-    """Process every answer file now in ``source_dir``; ``examples`` is ``(example_id, opinion_id)``."""
+    """Process every answer file now in ``source_dir``; ``examples`` is ``(example_id, opinion_id)``.
+
+    Each micro-batch upserts the changed best answers into ``<table_dir>/answers`` and the
+    changed combined labels into ``<table_dir>/labels``.
+    """
     stream = spark.readStream.schema(ANNOTATIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     valid = stream.where(F.col("code").isin(*LB.VALID_CODES) & F.col("annotator").isin(*annotators))
     placed = valid.join(examples.select("example_id", "opinion_id"), "opinion_id")
@@ -47,7 +86,7 @@ def run_label_answers(
     q = (
         best.select("example_id", "annotator", "best.attempt", "best.answered_at", "best.answer_id", "best.code")
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(table_dir))
+        .foreachBatch(_upsert(spark, table_dir, annotators))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -55,22 +94,12 @@ def run_label_answers(
     q.awaitTermination()
 
 
-def current_labels(
-    spark: SparkSession, table_dir: str, examples: DataFrame,
-    annotators: tuple[str, str] = ("reviewer_a", "reviewer_b"),
-) -> DataFrame:
-    """``(example_id, affirmed, reversed, both, labeled)``: primary labels filled from the secondary."""
-    order = F.struct(-F.col("attempt"), -F.unix_micros("answered_at"), -F.col("answer_id"))
-    cur = read_current(spark, table_dir, ["example_id", "annotator"], order)
+def current_labels(spark: SparkSession, table_dir: str, examples: DataFrame) -> DataFrame:
+    """``(example_id, affirmed, reversed, both, labeled)`` for every example; untouched ones unlabelled."""
     ex = examples.select("example_id")
-
-    def side(who: str) -> DataFrame:
-        code = cur.where(F.col("annotator") == who).select("example_id", "code")
-        out = ex.join(code, "example_id", "left")
-        flags = {f: F.when(F.col("code").isNotNull(), (F.col("code") == c).cast("int"))
-                 for c, f in LB.CLASS_OF_CODE.items()}
-        flags["labeled"] = F.when(F.col("code").isNotNull(), F.lit(True))
-        return out.withColumns(flags).drop("code")
-
-    merged = LB.merge_labels(side(annotators[0]), side(annotators[1]))
-    return merged.select("example_id", *LB.LABEL_FIELDS)
+    try:
+        labels = read_current(spark, f"{table_dir}/labels", ["example_id"])
+    except AnalysisException:
+        return ex.select("example_id", *[F.lit(None).cast(t).alias(c) for c, t in
+                                         zip(LB.LABEL_FIELDS, ("int", "int", "int", "boolean"))])
+    return ex.join(labels, "example_id", "left").select("example_id", *LB.LABEL_FIELDS)
