@@ -37,6 +37,11 @@ def tables():
     return data_dir("0.01")
 
 
+@pytest.fixture(scope="session")
+def big_tables():
+    return data_dir("0.1")
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return data_dir("0.001")

@@ -138,3 +138,44 @@ def test_links_resolve_against_the_base(spark, site):
     df = spark.createDataFrame([(None,), ("Http://x",)], "href string")
     assert [r.url for r in resolve_links(df).collect()] == [None, B + "Http://x"]
     assert parsed.where(F.col("url") == f"{B}/cases/x/").count() == 1
+
+
+def sequential_crawl(pages):
+    """Walk the stored crawl page by page, as a single-machine crawler would."""
+    ok = pages[(pages.status == 200) & pages.html.notna()].sort_values(["fetched_at", "page_id"])
+    stored = {}
+    for r in ok.itertuples():
+        stored[r.url] = r.html
+    read = {u: H.read_page(h) for u, h in stored.items()}
+
+    def resolve(h):
+        return None if h is None else (h if h.startswith("http") else B + h)
+
+    rows = []
+    for index_url in sorted(u for u, p in read.items() if p["index_links"]):
+        seq = 0
+        for g, link in enumerate(read[index_url]["index_links"]):
+            url, seen, item = resolve(link["href"]), set(), 0
+            while url in stored and url not in seen:
+                seen.add(url)
+                for c in read[url]["case_links"]:
+                    if c["title"] is not None and "In re" in c["title"]:
+                        continue
+                    case = resolve(c["href"])
+                    page = read.get(case, {"opinion": "", "summary": ""})
+                    rows.append((index_url, g, item, seq, c["title"], case, page["opinion"], page["summary"]))
+                    item += 1
+                    seq += 1
+                url = resolve(read[url]["next_href"])
+    return rows
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables", "big_tables"])
+def test_crawl_matches_sequential_walk(spark, request, which, scratch):
+    from docketry.plans import crawl
+    from docketry.session import read_table
+
+    tables_dir = request.getfixturevalue(which)
+    want = sequential_crawl(read_table(spark, tables_dir, "court_pages").toPandas())
+    got = crawl.crawl_court_site(spark, tables_dir, out_dir=scratch).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
