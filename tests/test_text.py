@@ -131,3 +131,14 @@ def test_plan_has_no_python(spark):
     df = spark.createDataFrame([(1, "x")], "opinion_id int, opinion string")
     plan = X.sanitize_corpus(df, ["opinion"])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sanitizer_command_round_trip(spark, odd_tables, scratch):
+    import os
+
+    from docketry.plans import text as PT
+
+    got = PT.sanitize_opinion_texts(spark, odd_tables, os.path.join(scratch, "s"))
+    src = read_table(spark, odd_tables, "opinions").select("opinion_id", "opinion", "summary")
+    want = X.sanitize_corpus(src, ["opinion", "summary"]).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
