@@ -1,47 +1,54 @@
 """k-means clustering of long-form TF-IDF vectors, top terms and nearest centroids.
 
-Term indices come from a distributed dense numbering of the idf table, and
-only each document's own ``(index, weight)`` list is turned into an MLlib
-sparse vector.  Fitted centroids are recomputed as the mean of their members
-in long form, so reading them never goes through the driver.
+MLlib vectors come from an all-JVM model (vocabulary counts, idf weights, L2
+scaling) equal to the long-form weights.  Fitted centroids are recomputed as
+the mean of their members in long form, so reading them never goes through
+the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.operators.positions import dense_positions
+from docketry.operators import tfidf as TF
 
 # Stand-in centroid sets are one per group; their norms are gathered on the
 # driver, which is only sensible for a modest number of clusters.
 MAX_CLUSTERS = 100_000
 
 
-def vocabulary_index(idf: DataFrame) -> DataFrame:
-    """``(term, idx)``: 0-based positions of the terms in code-point order."""
-    return dense_positions(idf.select("term"), ["term"], out="idx").withColumn("idx", F.col("idx").cast("int"))
-
-
-@F.udf(returnType=VectorUDT())
-def _sparse(size, idx, val):
-    return SparseVector(size, idx, val)
-
+def tfidf_vector_model(idf: DataFrame, terms_col: str = "_terms", out: str = "features") -> PipelineModel:
+    """An MLlib model giving the same unit TF-IDF vectors as the long form.
 
-def to_vectors(long: DataFrame, index: DataFrame, size: int, docs: DataFrame | None = None) -> DataFrame:
-    """``(doc, features)`` sparse vectors; ``docs`` (a ``doc`` column) adds zero vectors for documents without terms."""
-    entries = long.join(index, "term").groupBy("doc").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("e")
-    )
-    if docs is not None:
-        entries = docs.select("doc").join(entries, "doc", "left")
-    e = F.coalesce(F.col("e"), F.array().cast("array<struct<idx:int,weight:double>>"))
-    return entries.select(
-        "doc",
-        _sparse(F.lit(size), F.transform(e, lambda x: x.idx), F.transform(e, lambda x: x.weight)).alias("features"),
-    )
+    Counts over the training vocabulary (terms in code-point order), times each
+    term's idf, scaled to length 1.  The vocabulary and idf become part of the
+    model, as large as the k-means centers built over them.
+    """
+    rows = idf.orderBy("term").collect()
+    counts = CountVectorizerModel.from_vocabulary([r.term for r in rows], inputCol=terms_col, outputCol="_counts")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense([float(r.idf) for r in rows]),
+                               inputCol="_counts", outputCol="_weighted")
+    return PipelineModel(stages=[counts, weigh, Normalizer(p=2.0, inputCol="_weighted", outputCol=out)])
+
+
+def tfidf_vectors(
+    docs: DataFrame, model: PipelineModel, id_col: str = "opinion_id", text_col: str = "opinion",
+    stop_words: Sequence[str] | None = None,
+) -> DataFrame:
+    """``(doc, features)``: every document's vector; one without known terms is the zero vector."""
+    stop = TF.english_stop_words() if stop_words is None else tuple(stop_words)
+    terms = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(TF.TERM_PATTERN), 0)
+    if stop:
+        terms = F.filter(terms, lambda t: ~t.isin(*stop))
+    out = model.transform(docs.select(F.col(id_col).alias("doc"), terms.alias("_terms")))
+    return out.select("doc", "features")
 
 
 def fit_clusters(vectors: DataFrame, k: int = 2, max_iter: int = 300, seed: int = 0) -> KMeansModel:

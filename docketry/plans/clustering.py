@@ -59,20 +59,16 @@ def cluster_opinions(
     out_dir = out_dir or work_dir(spark, "clusters")
     docs, train_long, idf = tfidf_model(spark, tables_dir)
     train_long = train_long.persist(StorageLevel.MEMORY_AND_DISK)
-    index = K.vocabulary_index(idf).persist(StorageLevel.MEMORY_AND_DISK)
-    size = index.count()
-    train_docs = docs.where(F.col("split") == "train").select(F.col("opinion_id").alias("doc"))
-    train_vec = K.to_vectors(train_long, index, size, train_docs).persist(StorageLevel.MEMORY_AND_DISK)
+    vec_model = K.tfidf_vector_model(idf)
+    train_vec = K.tfidf_vectors(docs.where(F.col("split") == "train"), vec_model).persist(StorageLevel.MEMORY_AND_DISK)
     model = K.fit_clusters(train_vec, k=k, max_iter=max_iter, seed=seed)
     model.write().overwrite().save(f"{out_dir}/kmeans")
+    vec_model.write().overwrite().save(f"{out_dir}/vectorizer")
     idf.write.mode("errorifexists").parquet(f"{out_dir}/idf")
-    index.write.mode("errorifexists").parquet(f"{out_dir}/vocabulary")
     assignment = model.transform(train_vec).select("doc", "cluster")
     centroids = K.member_centroids(train_long, assignment)
     K.top_terms(centroids, 10).write.mode("errorifexists").parquet(f"{out_dir}/top_terms")
-    test_docs = docs.where(F.col("split") == "test").select(F.col("opinion_id").alias("doc"), "opinion")
-    test_long = TF.transform_tfidf(test_docs, idf, id_col="doc", text_col="opinion")
-    test_vec = K.to_vectors(test_long, index, size, test_docs)
+    test_vec = K.tfidf_vectors(docs.where(F.col("split") == "test"), vec_model)
     return model.transform(test_vec).select(
         F.col("doc").alias("opinion_id"), F.col("cluster").cast("int").alias("cluster")
     )

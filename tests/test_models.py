@@ -42,12 +42,14 @@ def test_kmeans_laws(spark, tables, scratch):
     out = os.path.join(scratch, "clusters")
     pred = PC.cluster_opinions(spark, tables, out_dir=out).toPandas()
     docs, train_long, idf = PC.tfidf_model(spark, tables)
-    index = spark.read.parquet(os.path.join(out, "vocabulary")).toPandas()
+    from pyspark.ml import PipelineModel
+
+    vocab = PipelineModel.load(os.path.join(out, "vectorizer")).stages[0].vocabulary
     from pyspark.ml.clustering import KMeansModel
 
     model = KMeansModel.load(os.path.join(out, "kmeans"))
     centers = np.array(model.clusterCenters())
-    idx = dict(zip(index.term, index.idx))
+    idx = {t: i for i, t in enumerate(vocab)}
     dense = {}
     for r in train_long.toPandas().itertuples():
         dense.setdefault(r.doc, np.zeros(len(idx)))[idx[r.term]] = r.weight
@@ -118,3 +120,22 @@ def test_tfidf_matches_brute_force(spark, tables):
     got = {(r.opinion_id, r.term): r.weight for r in PC.fit_tfidf(spark, tables).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_vector_model_equals_long_form_without_python(spark, tables):
+    from docketry.operators import cluster as K
+
+    docs, train_long, idf = PC.tfidf_model(spark, tables)
+    model = K.tfidf_vector_model(idf)
+    vocab = model.stages[0].vocabulary
+    train = docs.where("split = 'train'")
+    vecs = K.tfidf_vectors(train, model)
+    plan = vecs._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    long = {(r.doc, r.term): r.weight for r in train_long.collect()}
+    got = {}
+    for r in vecs.collect():
+        for i, v in zip(r.features.indices, r.features.values):
+            got[(r.doc, vocab[i])] = v
+    assert set(got) == set(long)
+    assert max(abs(got[k] - long[k]) for k in long) < 1e-12
