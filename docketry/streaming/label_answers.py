@@ -1,11 +1,10 @@
 """Combined outcome labels kept current while annotation answers arrive as a stream.
 
-Per (example, annotator) the state holds the first valid answer by attempt,
+Per example the state holds each annotator's first valid answer by attempt,
 then answered_at, then answer_id.  The minimum does not care about arrival
 order or repeats, so a late answer with a lower attempt still wins and a
-repeated row changes nothing.  Each micro-batch upserts the changed
-(example, annotator) answers, then recomputes and upserts the combined labels
-(primary first, gaps from the secondary) of just the examples it touched.
+repeated row changes nothing.  Each micro-batch upserts the combined labels
+(primary first, gaps from the secondary) of the examples it changed.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketry.operators import labels as LB
-from docketry.streaming.tables import read_current
+from docketry.streaming.tables import read_current, upsert_batch
 
 ANNOTATIONS = T.StructType(
     [
@@ -30,37 +29,29 @@ ANNOTATIONS = T.StructType(
 )
 
 
-def _labels_of(answers: DataFrame, examples: DataFrame, annotators: tuple[str, str]) -> DataFrame:
-    """Combined labels of ``examples`` from current ``(example_id, annotator, code)`` answers."""
-    ex = examples.select("example_id")
-
-    def side(who: str) -> DataFrame:
-        code = answers.where(F.col("annotator") == who).select("example_id", "code")
-        out = ex.join(code, "example_id", "left")
-        flags = {f: F.when(F.col("code").isNotNull(), (F.col("code") == c).cast("int"))
-                 for c, f in LB.CLASS_OF_CODE.items()}
-        flags["labeled"] = F.when(F.col("code").isNotNull(), F.lit(True))
-        return out.withColumns(flags).drop("code")
-
-    merged = LB.merge_labels(side(annotators[0]), side(annotators[1]))
-    return merged.select("example_id", *LB.LABEL_FIELDS)
-
-
-def _current_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
-    # Each (example, annotator) row holds the running minimum, so its latest batch is its best answer.
-    return read_current(spark, answers_dir, ["example_id", "annotator"])
-
+def _flags(code) -> dict:
+    out = {f: F.when(code.isNotNull(), (code == c).cast("int")) for c, f in LB.CLASS_OF_CODE.items()}
+    out["labeled"] = F.when(code.isNotNull(), F.lit(True))
+    return out
 
-def _upsert(spark: SparkSession, table_dir: str, annotators: tuple[str, str]):
-    answers_dir, labels_dir = f"{table_dir}/answers", f"{table_dir}/labels"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{answers_dir}/batch={batch_id}")
-        touched = batch.select("example_id").distinct()
-        labels = _labels_of(_current_answers(spark, answers_dir).join(touched, "example_id"), touched, annotators)
-        labels.write.mode("overwrite").parquet(f"{labels_dir}/batch={batch_id}")
+def combined_label_updates(
+    answers: DataFrame, examples: DataFrame, annotators: tuple[str, str] = ("reviewer_a", "reviewer_b")
+) -> DataFrame:
+    """Streaming ``(example_id, affirmed, reversed, both, labeled)`` for every example an answer changed.
 
-    return write
+    The state keeps, per example, each annotator's best valid answer as a
+    conditional minimum; the primary's answer wins and the secondary's fills
+    the gap, so each update row is already the example's combined label.
+    """
+    valid = answers.where(F.col("code").isin(*LB.VALID_CODES) & F.col("annotator").isin(*annotators))
+    placed = valid.join(examples.select("example_id", "opinion_id"), "opinion_id")
+    order = F.struct("attempt", "answered_at", "answer_id", "code")
+    best = placed.groupBy("example_id").agg(
+        *[F.min(F.when(F.col("annotator") == who, order)).alias(f"_best{i}") for i, who in enumerate(annotators)]
+    )
+    code = F.coalesce(F.col("_best0.code"), F.col("_best1.code"))
+    return best.select("example_id", *[v.alias(k) for k, v in _flags(code).items()])
 
 
 def run_label_answers(
@@ -74,19 +65,13 @@ def run_label_answers(
 ) -> None:
     """Process every answer file now in ``source_dir``; ``examples`` is ``(example_id, opinion_id)``.
 
-    Each micro-batch upserts the changed best answers into ``<table_dir>/answers`` and the
-    changed combined labels into ``<table_dir>/labels``.
+    Each micro-batch upserts the combined labels it changed into ``table_dir``.
     """
     stream = spark.readStream.schema(ANNOTATIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
-    valid = stream.where(F.col("code").isin(*LB.VALID_CODES) & F.col("annotator").isin(*annotators))
-    placed = valid.join(examples.select("example_id", "opinion_id"), "opinion_id")
-    best = placed.groupBy("example_id", "annotator").agg(
-        F.min(F.struct("attempt", "answered_at", "answer_id", "code")).alias("best")
-    )
     q = (
-        best.select("example_id", "annotator", "best.attempt", "best.answered_at", "best.answer_id", "best.code")
+        combined_label_updates(stream, examples, annotators)
         .writeStream.outputMode("update")
-        .foreachBatch(_upsert(spark, table_dir, annotators))
+        .foreachBatch(upsert_batch(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -98,7 +83,7 @@ def current_labels(spark: SparkSession, table_dir: str, examples: DataFrame) ->
     """``(example_id, affirmed, reversed, both, labeled)`` for every example; untouched ones unlabelled."""
     ex = examples.select("example_id")
     try:
-        labels = read_current(spark, f"{table_dir}/labels", ["example_id"])
+        labels = read_current(spark, table_dir, ["example_id"])
     except AnalysisException:
         return ex.select("example_id", *[F.lit(None).cast(t).alias(c) for c, t in
                                          zip(LB.LABEL_FIELDS, ("int", "int", "int", "boolean"))])
