@@ -97,8 +97,13 @@ def join_parents(comments: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def join_labels(labels: DataFrame, comments: DataFrame, on: str = "_c0", text: str = "body") -> DataFrame:
-    """Each polarity mark with the text of the comment it rates; unknown ids drop."""
-    c = comments.select("id", text).dropDuplicates(["id"])
+    """Each polarity mark with the text of the comment it rates; unknown ids drop.
+
+    Comments are first cut to the rated ids (a semi-join), so only the rated
+    comments' text is shuffled for the deduplication, however large the table.
+    """
+    rated = labels.select(F.col(on).alias("id")).distinct()
+    c = comments.select("id", text).join(rated, "id", "left_semi").dropDuplicates(["id"])
     return labels.join(c, labels[on] == c.id).select(
         c.id, F.col("_c3").alias("polarity_text"), c[text]
     )
