@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from docketry.operators.positions import dense_positions
 
-COMMENT_COLUMNS = ("id", "body", "created_utc", "author_flair_text", "score", "link_id")
 DEFAULT_PATTERNS = ("/s", "&gt:")
 
 
