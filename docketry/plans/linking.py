@@ -102,7 +102,8 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     both = examples(spark, tables_dir).persist()
     for side, name in (("training", "training_data"), ("label", "label_data")):
         rows = both.where(F.col("side") == side).drop("side", "opinion_id")
-        E.write_examples(rows, f"{out_dir}/{name}", order_col="example_id", id_col="example_id")
+        # Example ids already run 0, 1, 2, ... in pair order.
+        E.write_examples(rows, f"{out_dir}/{name}", order_col="example_id", id_col="example_id", dense=True)
     return both
 
 
