@@ -187,3 +187,13 @@ def link_rate_by_jurisdiction_year(upper: DataFrame, keys: DataFrame, links: Dat
         F.count("_keyed").alias("n_keyed"),
         F.count("_linked").alias("n_linked"),
     ).withColumn("link_rate", F.col("n_linked") / F.col("n_uppers"))
+
+
+def ambiguous_links_by_jurisdiction(upper: DataFrame, links: DataFrame) -> DataFrame:
+    """Per jurisdiction: linked uppers, those whose key matched several lowers, mean matches."""
+    placed = links.join(upper.select(F.col("opinion_id").alias("upper_id"), "jurisdiction"), "upper_id")
+    return placed.groupBy("jurisdiction").agg(
+        F.count(F.lit(1)).alias("n_linked"),
+        F.count(F.when(F.col("n_matches") > 1, 1)).alias("n_ambiguous"),
+        F.avg("n_matches").alias("mean_matches"),
+    )

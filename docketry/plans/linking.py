@@ -77,6 +77,12 @@ def link_rate_by_jurisdiction_year(spark: SparkSession, tables_dir: str) -> Data
     return L.link_rate_by_jurisdiction_year(c.upper, c.keys, L.link_opinions(c.keys, c.lower))
 
 
+def ambiguous_links_by_jurisdiction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a supreme opinion's docket matched more than one appeal opinion, per jurisdiction."""
+    c = load_corpus(spark, tables_dir)
+    return L.ambiguous_links_by_jurisdiction(c.upper, L.link_opinions(c.keys, c.lower))
+
+
 def corpus_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _corpus_audit(read_table(spark, tables_dir, "opinions"), read_table(spark, tables_dir, "courts"))
 
