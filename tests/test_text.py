@@ -142,3 +142,11 @@ def test_sanitizer_command_round_trip(spark, odd_tables, scratch):
     src = read_table(spark, odd_tables, "opinions").select("opinion_id", "opinion", "summary")
     want = X.sanitize_corpus(src, ["opinion", "summary"]).select(*got.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_scan_reads_only_needed_columns(spark, tables):
+    from docketry.plans import text as PT
+
+    plan = PT.tokenize_corpus(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas == ["struct<opinion_id:bigint,opinion:string>"]
