@@ -78,6 +78,29 @@ def docket_key(text: Column) -> Column:
     return F.when(key != "", key)
 
 
+def with_docket_key(df, text_col: str = "opinion", out: str = "docket"):
+    """``df`` with ``out``: the cited docket key, computed in stages.
+
+    The same rules as ``docket_key``, but each intermediate value is its own
+    column, so Catalyst keeps it as one projection read by the next stage
+    instead of copying the regex into every place that uses it.
+    """
+    text = F.col(text_col)
+    df = df.withColumn("_first", first_citation(text))
+    df = df.withColumn("_cand", last_token(F.col("_first")))
+    df = df.withColumn("_short", (F.length("_cand") < 6) & ~is_number(F.col("_cand")))
+    pattern = F.concat(F.lit(MARKER), literal_regex(F.col("_cand")), F.lit(r" *[^ ]*"))
+    again = F.when(F.col("_short"), F.call_function("regexp_extract", text, pattern, F.lit(0)))
+    df = df.withColumn("_again", again)
+    key = F.when(F.col("_first") == "", F.lit(None)).when(
+        F.col("_short"), F.when(F.col("_again") != "", tokens_after_no(F.col("_again")))
+    ).otherwise(F.col("_cand"))
+    df = df.withColumn("_key", F.regexp_replace(key, TRAILING_NON_ALNUM, ""))
+    return df.withColumn(out, F.when(F.col("_key") != "", F.col("_key"))).drop(
+        "_first", "_cand", "_short", "_again", "_key"
+    )
+
+
 def citation_tails(text: Column, max_len: int) -> Column:
     """The up to ``max_len`` characters after every marker, in order.
 

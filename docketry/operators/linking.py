@@ -45,10 +45,11 @@ def extract_dockets(upper: DataFrame, text_col: str = "opinion") -> DataFrame:
     Keeps ``opinion_id`` and ``jurisdiction`` (when present) and adds ``docket``.
     """
     keep = [c for c in ("opinion_id", "jurisdiction") if c in upper.columns]
-    return (
-        upper.select(*keep, D.docket_key(F.col(text_col)).alias("docket"))
-        .where(F.col("docket").isNotNull())
-    )
+    keyed = D.with_docket_key(upper.select(*keep, text_col), text_col, "_docket")
+    # Exploding a 0- or 1-element array drops keyless rows without a filter that
+    # Catalyst could push below the key computation and so evaluate it twice.
+    one = F.filter(F.array(F.col("_docket")), lambda k: k.isNotNull())
+    return keyed.select(*keep, F.explode_outer(one).alias("docket")).where(F.col("docket").isNotNull())
 
 
 def _key_lengths(keys: DataFrame) -> list[int]:
