@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, packing, quality
+from docketry.llm import contamination, near_duplicates, packing, quality
 from docketry.session import read_table
 
 
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         "sequence_id",
         "offset",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group to keep."""
+    return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
