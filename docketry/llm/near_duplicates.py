@@ -204,3 +204,23 @@ def group_near_duplicates(
     return named_groups.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
     )
+
+
+def drop_near_duplicates(
+    documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 5
+) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: that of the smallest id.
+
+    Repeated rows, and rows that share an id but not a text, are told apart by their text.  Texts
+    without words stay, but a repeated row of the same id and text stays once.
+    """
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text"))
+    keyed = documents.withColumn("_key", key)
+    groups = stored(group_near_duplicates(keyed, text, "_key", shingle_words).select("doc_id", "kept"), "groups")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_key")).distinct()
+    repeated = groups.where("kept").groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key")
+    left = keyed.join(dropped, "_key", "left_anti")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+        left = left.join(repeated, "_key", "left_anti").unionByName(once)
+    return left.select(*[F.col(f"`{c}`") for c in documents.columns])

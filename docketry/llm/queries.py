@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, near_duplicates, packing, quality
+from docketry.llm import contamination, languages, near_duplicates, packing, quality
 from docketry.session import read_table
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from training: a quarter of them, by a checksum of their ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts they were judged by."""
     documents = read_table(spark, tables_dir, "documents")
@@ -51,3 +56,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group to keep."""
     return near_duplicates.group_near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, by models of the labelled languages of the documents not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    models = languages.fit_languages(documents.where(~_held_out()))
+    found = languages.identify_languages(documents, models, carry=["doc_id"])
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "lang_rejected")
