@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -51,7 +51,7 @@ def with_columns(
     """``frame`` with the columns ``added``, which ``compute`` derives from the text column.
 
     ``compute`` gets an Arrow string array (null texts as empty ones) and returns one sequence per
-    added column.  It sees about two megabytes of text at a time, or a single longer text.  ``carry``
+    added column.  It sees about half a megabyte of text at a time, or a single longer text.  ``carry``
     names the columns of ``frame`` to keep: all by default.  A carried column whose name an added
     one also has gives way to it.
     """

@@ -9,6 +9,9 @@ restarted task gives the same sequences again.
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from docketry.llm.batches import slices
+from docketry.llm.batches import data, slices
+from docketry.llm.words import Lexer, words
 
 SEQUENCE = 4096
 #: Tokens that a task packs at a time (64 MB), which bounds its memory whatever it reads.
 TOKENS_AT_ONCE = 16_000_000
-#: Characters of distinct words whose tokens a task remembers before it starts anew (about 100 MB).
-REMEMBERED_CHARACTERS = 4_000_000
+#: Bytes of distinct words whose tokens a task remembers before it forgets the older ones.
+REMEMBERED_BYTES = 4_000_000
+BLANKS_AND_BREAKS = Lexer(b" \n")
 
 PIECE = T.StructType(
     [
@@ -38,42 +43,79 @@ PIECE = T.StructType(
 )
 
 
-class WordTokens:
-    """Token ids of texts, looked up word by word.
+def _packed(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
-    For tokenizers that never join characters across white space and drop it, such as those with
-    word-end marks: a text's ids are then the ids of its blank-separated parts, one after the other,
-    and each distinct part needs to be tokenized once.
+
+class Vocabulary:
+    """Token ids of texts, each distinct word tokenized once as long as it is remembered.
+
+    For tokenizers that fold case, drop white space and never join characters across it: a text's
+    ids are those of its blank-separated words, one after the other.
     """
 
-    def __init__(self, path: str, end_id: int):
-        self.path, self.end = path, np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole, self.folded = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.folded.normalizer = None
+        self.recent: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
         self.size = 0
-        self.tokenizer = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "size": 0, "tokenizer": None}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers, with the closing id."""
-        if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            self.tokenizer = Tokenizer.from_file(self.path)
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        if self.size > REMEMBERED_CHARACTERS:
-            self.known.clear()
-            self.size = 0
-        new = list(set().union(*parts) - self.known.keys())
-        self.size += sum(map(len, new))
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, own)) + self.end for own in parts]
+
+    def _learn(self, new: dict[int, str]) -> None:
+        """Tokenize words; those that folding by ``str.lower`` suits skip the tokenizer's normalizer."""
+        folded = {
+            key: word.lower()
+            for key, word in new.items()
+            if "\u03a3" not in word and "|" not in word and unicodedata.is_normalized("NFC", word)
+        }
+        rest = {key: word for key, word in new.items() if key not in folded}
+        for tokenizer, some in ((self.folded, folded), (self.whole, rest)):
+            distinct = list(set(some.values()))
+            coded = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+            ids = {word: _packed(c.ids) for word, c in zip(distinct, coded, strict=True)}
+            self.recent.update((key, ids[word]) for key, word in some.items())
+
+    def __call__(self, texts: pa.Array, end: int) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit numbers, closed by ``end``."""
+        if self.size > REMEMBERED_BYTES:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        raw, _ = data(texts)
+        found = words(texts, BLANKS_AND_BREAKS)
+        keys, example, of = np.unique(found.hashes, return_index=True, return_inverse=True)
+        new = {}
+        for key, i in zip(keys.tolist(), example.tolist(), strict=True):
+            if key not in self.recent:
+                if key in self.older:
+                    self.recent[key] = self.older[key]
+                else:
+                    new[key] = raw[found.starts[i] : found.ends[i]].tobytes().decode()
+                self.size += int(found.ends[i] - found.starts[i])
+        self._learn(new)
+        coded = [self.recent[key] for key in keys.tolist()]
+        flat = np.frombuffer(b"".join(coded), "<u4")
+        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        each, begins = size[of], (np.cumsum(size) - size)[of]
+        ends = np.cumsum(each)
+        ids = flat[np.repeat(begins - ends + each, each) + np.arange(each.sum())]
+        at = np.concatenate([[0], ends])[found.first]
+        closing = np.array([end], "<u4").tobytes()
+        return [ids[a:b].tobytes() + closing for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+
+
+_VOCABULARIES: dict[str, Vocabulary] = {}
+
+
+def token_ids(texts: pa.Array, path: str, end: int) -> list[bytes]:
+    """Each text's ids, by the vocabulary that this process keeps for the tokenizer at ``path``."""
+    if path not in _VOCABULARIES:
+        _VOCABULARIES[path] = Vocabulary(path)
+    return _VOCABULARIES[path](texts, end)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +196,7 @@ def pack_documents(
     kept = [c for c in kept if c.lower() not in new]
     schema = T.StructType([documents.schema[c] for c in kept] + list(PIECE))
     arrow = to_arrow_schema(schema)
-    coder, n = WordTokens(tokenizer, end_id), len(kept)
+    n = len(kept)
 
     def placed(held: list[tuple[pa.RecordBatch, list[bytes]]], first: int) -> Iterator[pa.RecordBatch]:
         ids = [x for _, coded in held for x in coded]
@@ -186,8 +228,8 @@ def pack_documents(
         size = 0
         for batch in batches:
             texts = batch.column(n).fill_null("")
-            for at, to in slices(texts):
-                coded = coder(texts.slice(at, to - at).to_pylist())
+            for at, to in slices(texts, 4 << 20):
+                coded = token_ids(texts.slice(at, to - at), tokenizer, end_id)
                 held.append((batch.select(range(n)).slice(at, to - at), coded))
                 size += sum(map(len, coded)) // 4
                 if size >= TOKENS_AT_ONCE:
