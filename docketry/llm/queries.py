@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, languages, near_duplicates, packing, quality
+from docketry.llm import contamination, languages, near_duplicates, packing, quality, toxicity
 from docketry.session import read_table
 
 
@@ -64,3 +64,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = languages.fit_languages(documents.where(~_held_out()))
     found = languages.identify_languages(documents, models, carry=["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "lang_rejected")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from toxic and unlabelled documents not held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out())
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    open_documents = documents.where(~_held_out())
+    toxic = open_documents.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    model = toxicity.fit_toxicity(toxic, open_documents, prior)
+    scored = toxicity.score_toxicity(documents, model, carry=["doc_id"])
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", F.col("toxic_pred").alias("predicted"))
