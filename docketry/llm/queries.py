@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, languages, near_duplicates, packing, quality, toxicity
+from docketry.llm import contamination, languages, near_duplicates, packing, quality, sharding, toxicity
 from docketry.session import read_table
 
 
@@ -76,3 +76,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(toxic, open_documents, prior)
     scored = toxicity.score_toxicity(documents, model, carry=["doc_id"])
     return scored.select("doc_id", _held_out().alias("held_out"), "score", F.col("toxic_pred").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of documents whose row counts differ by one at most, and each document's place there."""
+    content = F.col("text").cast("binary")
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(content, F.lit(b""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    return sharding.assign_shards(documents, "doc_id", 8).withColumn("grown_shard", F.lit(None).cast("int"))
