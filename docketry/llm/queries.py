@@ -7,10 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, languages, near_duplicates, packing, quality, sharding, toxicity
+from docketry.llm import contamination, languages, near_duplicates, packing, quality, sharding, toxicity, urls
 from docketry.session import read_table
 
 
+URL_RULES = [
+    urls.Rule("block", "net", "/"),
+    urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"),
+    urls.Rule("allow", "org", "/fr/"),
+]
+
+
 def _held_out() -> Column:
     """Whether a document is kept from training: a quarter of them, by a checksum of their ids."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -88,3 +96,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return sharding.assign_shards(documents, "doc_id", 8).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
