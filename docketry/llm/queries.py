@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, languages, near_duplicates, packing, quality, sharding, toxicity, urls
+from docketry.llm import contamination, languages, near_duplicates, packing, pages, quality, sharding, toxicity, urls
 from docketry.session import read_table
 
 
@@ -100,5 +100,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
+    addresses = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(addresses, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    stored = read_table(spark, tables_dir, "pages")
+    found = pages.extract_main_text(stored, pages.fit_extractor(stored), carry=["page_id", "url"])
+    text = F.col("main_text").alias("text")
+    return found.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
