@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.llm.storage import stored
+
 #: Characters that predict the next one, and the weight of shorter contexts against counts.
 CONTEXT, SHORTER_WEIGHT = 4, 2.0
 _START = "\x02" * CONTEXT
@@ -74,9 +76,8 @@ def fit_gains(labelled: DataFrame) -> list[DataFrame]:
 
     ``labelled`` has ``url`` and ``good`` (was it allowed?).
     """
-    full = _characters(labelled, "good").groupBy("gram").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
-    )
+    counted = _characters(labelled, "good").groupBy("gram")
+    full = stored(counted.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")), "grams")
     levels: list[DataFrame] = []
     lower = None
     for length in range(1, CONTEXT + 2):
@@ -90,7 +91,8 @@ def fit_gains(labelled: DataFrame) -> list[DataFrame]:
             shorter = lower.select(F.col("gram").alias("shorter"), F.col("p_good").alias("low_good"), F.col("p_bad").alias("low_bad"))
             joined = joined.withColumn("shorter", F.substring("gram", 2, length - 1)).join(shorter, "shorter")
         chance = lambda side: (F.col(side) + SHORTER_WEIGHT * F.col(f"low_{side}")) / (F.col(f"all_{side}") + SHORTER_WEIGHT)
-        lower = joined.select("gram", chance("good").alias("p_good"), chance("bad").alias("p_bad"))
+        # Each length builds on the one before: written, so that no plan holds all of them.
+        lower = stored(joined.select("gram", chance("good").alias("p_good"), chance("bad").alias("p_bad")), "chances")
         levels.append(lower.select("gram", F.log(F.col("p_good") / F.col("p_bad")).alias("gain")))
     return levels
 
@@ -121,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     labelled = ruled.where("_ruled is not null").select("url", (F.col("_ruled") == "allow").alias("good"))
     kept_back = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     gains = fit_gains(labelled.where(~kept_back))
-    scores = score_urls(ruled.where(F.col("_ruled").isNull() | kept_back), gains).persist()
+    scores = stored(score_urls(ruled.where(F.col("_ruled").isNull() | kept_back), gains), "scores")
     seen = scores.join(labelled.where(kept_back).distinct(), "url").groupBy("good").agg(
         F.avg("url_score").alias("mean"), F.coalesce(F.stddev_pop("url_score"), F.lit(0.0)).alias("spread")
     )
