@@ -57,32 +57,16 @@ def tokens_after_no(citation: Column) -> Column:
     )
 
 
-def docket_key(text: Column) -> Column:
-    """The docket key the text cites, or null when it cites none.
+def with_docket_key(df, text_col: str = "opinion", out: str = "docket"):
+    """``df`` with ``out``: the cited docket key, computed in stages.
 
     1. first marker + run; 2. its last whitespace-separated token; 3. a token
     under six characters that is not a number is a prefix such as ``RIC``: the
     first marker followed by it, spaces and a run is read again and the key is
     the tokens after the one containing ``No``; 4. trailing non-alphanumerics
-    are stripped, and an empty key is no key.
-    """
-    first = first_citation(text)
-    cand = last_token(first)
-    short = (F.length(cand) < 6) & ~is_number(cand)
-    pattern = F.concat(F.lit(MARKER), literal_regex(cand), F.lit(r" *[^ ]*"))
-    again = F.call_function("regexp_extract", text, pattern, F.lit(0))
-    key = F.when(first == "", F.lit(None)).when(
-        short, F.when(again != "", tokens_after_no(again))
-    ).otherwise(cand)
-    key = F.regexp_replace(key, TRAILING_NON_ALNUM, "")
-    return F.when(key != "", key)
-
-
-def with_docket_key(df, text_col: str = "opinion", out: str = "docket"):
-    """``df`` with ``out``: the cited docket key, computed in stages.
+    are stripped, and an empty key is null.
 
-    The same rules as ``docket_key``, but each intermediate value is its own
-    column, so Catalyst keeps it as one projection read by the next stage
+    Each intermediate value is its own column, so Catalyst keeps it as one projection read by the next stage
     instead of copying the regex into every place that uses it.
     """
     text = F.col(text_col)

@@ -56,6 +56,9 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    # Opinions stand inside noframes elements, whose tags must be read on every Python release.
+    CDATA_CONTENT_ELEMENTS = ("script", "style")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {})

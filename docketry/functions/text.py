@@ -30,11 +30,7 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 # The liberal URL pattern the sanitizer deletes (Gruber's public "liberal URL"
-# regex).  In its original backtracking form it reads:
-#   \b((?:[a-z][\w-]+:(?:/{1,3}|[a-z0-9%])|www\d{0,3}[.]|[a-z0-9.\-]+[.][a-z]{2,4}/)
-#   (?:[^\s()<>\[\]]+|\(([^\s()<>\[\]]+|(\([^\s()<>\[\]]+\)))*\))+
-#   (?:\(([^\s()<>\[\]]+|(\([^\s()<>\[\]]+\)))*\)|[^\s`!(){};:'".,<>?\[\]]))
-# with (?i).  Its body nests unbounded repeats, which backtrack exponentially on
+# regex).  Its original form nests unbounded repeats, which backtrack exponentially on
 # runs of trailing punctuation.  The form below matches the same spans: after
 # the prefix, the URL is the run of URL characters and balanced parenthesis
 # groups, minus trailing characters that may not end a URL, and it must keep at

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from docketry.operators import tfidf as TF
 
-# Stand-in centroid sets are one per group; their norms are gathered on the
-# driver, which is only sensible for a modest number of clusters.
-MAX_CLUSTERS = 100_000
 
 
 def tfidf_vector_model(idf: DataFrame, terms_col: str = "_terms", out: str = "features") -> PipelineModel:
@@ -84,28 +81,28 @@ def nearest_centroid(long: DataFrame, docs: DataFrame, centroids: DataFrame) ->
     known terms are treated as the zero vector.
     """
     norms = centroids.groupBy("cluster").agg(F.sum(F.col("weight") * F.col("weight")).alias("c2"))
-    rows = norms.limit(MAX_CLUSTERS + 1).collect()
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError("too many centroids for nearest-centroid assignment")
-    if not rows:
+    # Weights are never negative, so of the clusters that share no term with a document the one with
+    # the smallest norm is nearest.
+    nearest_apart = norms.agg(F.min(F.struct("c2", "cluster")).alias("apart")).first().apart
+    if nearest_apart is None:
         raise ValueError("no centroids")
-    cnorm = F.array(*[F.struct(F.lit(r.cluster).alias("cluster"), F.lit(float(r.c2)).alias("c2")) for r in rows])
     c = centroids.select("cluster", "term", F.col("weight").alias("cw"))
     dots = long.join(c, "term").groupBy("doc", "cluster").agg(F.sum(F.col("weight") * F.col("cw")).alias("dot"))
-    per_doc = dots.groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("cluster", "dot"))).alias("dots"))
-    x2 = long.groupBy("doc").agg(F.sum(F.col("weight") * F.col("weight")).alias("x2"))
-    d = docs.select("doc").join(x2, "doc", "left").join(per_doc, "doc", "left")
-    cand = F.transform(
-        cnorm,
-        lambda cc: F.struct(
-            (F.coalesce(F.col("x2"), F.lit(0.0)) + cc.c2
-             - 2.0 * F.coalesce(F.try_element_at(F.col("dots"), cc.cluster), F.lit(0.0))).alias("d2"),
-            cc.cluster.alias("cluster"),
-        ),
+    sharing = (
+        dots.join(norms, "cluster")
+        .groupBy("doc")
+        .agg(F.min(F.struct((F.col("c2") - 2.0 * F.col("dot")).alias("c2"), "cluster")).alias("sharing"))
     )
-    best = F.array_min(cand)
-    return d.select(
-        "doc",
-        best.cluster.alias("cluster"),
-        F.sqrt(F.greatest(best.d2, F.lit(0.0))).alias("distance"),
+    x2 = long.groupBy("doc").agg(F.sum(F.col("weight") * F.col("weight")).alias("x2"))
+    apart = F.struct(F.lit(float(nearest_apart.c2)).alias("c2"), F.lit(nearest_apart.cluster).alias("cluster"))
+    best = F.least(F.coalesce("sharing", apart), apart)
+    return (
+        docs.select("doc")
+        .join(x2, "doc", "left")
+        .join(sharing, "doc", "left")
+        .select(
+            "doc",
+            best.cluster.alias("cluster"),
+            F.sqrt(F.greatest(F.coalesce(F.col("x2"), F.lit(0.0)) + best.c2, F.lit(0.0))).alias("distance"),
+        )
     )

@@ -4,8 +4,8 @@ A lower (appeal) opinion matches an upper (supreme) opinion of the same
 jurisdiction when, at any docket marker, the text after the marker starts with
 the upper's key.  Written literally this is a theta join (regex or
 ``startswith``) that Spark can only run as a nested loop.  Here it is an
-equi-join: every marker's tail in a lower opinion is cut to the few distinct
-key lengths and joined on ``(jurisdiction, prefix)``.
+equi-join: every marker's tail in a lower opinion is cut to the lengths of the
+keys with its first character and joined on ``(jurisdiction, prefix)``.
 
 Link winners do not need the pairs at all: the lower side is reduced to one row
 per ``(jurisdiction, prefix)`` (largest lower id and distinct lower count)
@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from docketry.functions import dockets as D
 from docketry.operators.positions import dense_positions
 
-# Distinct key lengths are gathered on the driver; there can be no more of them
-# than the longest key has characters, so the list stays tiny.
-MAX_KEY_LENGTHS = 4096
-
 
 def with_courts(opinions: DataFrame, courts: DataFrame) -> DataFrame:
     """Opinions with their court's jurisdiction and level."""
@@ -52,38 +48,30 @@ def extract_dockets(upper: DataFrame, text_col: str = "opinion") -> DataFrame:
     return keyed.select(*keep, F.explode_outer(one).alias("docket")).where(F.col("docket").isNotNull())
 
 
-def _key_lengths(keys: DataFrame) -> list[int]:
-    rows = keys.select(F.length("docket").alias("n")).distinct().limit(MAX_KEY_LENGTHS + 1).collect()
-    if len(rows) > MAX_KEY_LENGTHS:
-        raise ValueError("too many distinct docket key lengths")
-    return sorted(r.n for r in rows)
-
-
 def lower_citations(keys: DataFrame, lower: DataFrame, exact: bool = False) -> DataFrame:
     """Distinct ``(jurisdiction, prefix, lower_id)``: each key-length prefix cited after a marker.
 
     With ``exact`` a prefix counts only when no letter or digit follows it.
     """
-    lengths = _key_lengths(keys)
-    if not lengths:
-        return lower.sparkSession.createDataFrame(
-            [], "jurisdiction string, prefix string, lower_id bigint"
-        )
-    reach = max(lengths) + (1 if exact else 0)
+    longest = keys.agg(F.max(F.length("docket"))).first()[0] or 0
     tails = lower.select(
         F.col("opinion_id").alias("lower_id"),
         "jurisdiction",
-        F.explode_outer(D.citation_tails(F.col("opinion"), reach)).alias("tail"),
+        F.explode_outer(D.citation_tails(F.col("opinion"), longest + 1)).alias("tail"),
     ).where(F.col("tail").isNotNull())
-    cut = F.array(
-        *[
-            F.struct(F.lit(n).alias("n"), F.substring("tail", 1, n).alias("prefix"),
-                     F.substring("tail", n + 1, 1).alias("next"))
-            for n in lengths
-        ]
-    )
-    pref = tails.select("lower_id", "jurisdiction", F.inline(cut)).where(
-        F.length("prefix") == F.col("n")
+    lengths = keys.select(
+        "jurisdiction", F.substring("docket", 1, 1).alias("first"), F.length("docket").alias("n")
+    ).distinct()
+    pref = (
+        tails.withColumn("first", F.substring("tail", 1, 1))
+        .join(lengths, ["jurisdiction", "first"])
+        .where(F.length("tail") >= F.col("n"))
+        .select(
+            "lower_id",
+            "jurisdiction",
+            F.substring("tail", F.lit(1), F.col("n")).alias("prefix"),
+            F.substring("tail", F.col("n") + 1, F.lit(1)).alias("next"),
+        )
     )
     if exact:
         pref = pref.where(~F.col("next").rlike(r"[\p{L}\p{N}]"))

@@ -41,12 +41,14 @@ def labelled_examples(
 
 def _label_run(
     spark: SparkSession, tables_dir: str, annotator: str, name: str,
-    out_dir: str | None, stored_path: str | None,
+    out_dir: str | None, stored_path: str | None, reverse: bool = False,
 ) -> DataFrame:
+    """Apply answers, write the set, and write what is left to label, in session order, as ``queue``."""
     stored = E.read_examples(spark, stored_path) if stored_path else None
     done = labelled_examples(spark, tables_dir, annotator, stored=stored).persist()
     out_dir = out_dir or work_dir(spark, name)
     E.write_examples(done.drop("opinion_id"), f"{out_dir}/{name}", dense=True)
+    LB.label_queue(done, reverse).select("queue_pos", "example_id", "title", "url").write.parquet(f"{out_dir}/queue")
     return done.select(*LABEL_COLUMNS)
 
 
@@ -64,7 +66,7 @@ def label_examples_from_end(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, stored_path: str | None = None
 ) -> DataFrame:
     """Apply the secondary annotator's answers to a separate copy of the label set."""
-    return _label_run(spark, tables_dir, SECONDARY, "secondary_labels", out_dir, stored_path)
+    return _label_run(spark, tables_dir, SECONDARY, "secondary_labels", out_dir, stored_path, reverse=True)
 
 
 def label_queue(

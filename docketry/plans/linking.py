@@ -102,7 +102,8 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Link, number and write the training and label example sets.
 
     Writes ``training_data`` and ``label_data`` envelopes under ``out_dir`` (a new
-    folder under the checkpoint root by default) and returns both sides.
+    folder under the checkpoint root by default), and beside them the reports
+    ``link_stats`` and ``corpus_audit`` as Parquet.  Returns both sides.
     """
     out_dir = out_dir or work_dir(spark, "examples")
     both = examples(spark, tables_dir).persist()
@@ -110,6 +111,8 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
         rows = both.where(F.col("side") == side).drop("side", "opinion_id")
         # Example ids already run 0, 1, 2, ... in pair order.
         E.write_examples(rows, f"{out_dir}/{name}", order_col="example_id", id_col="example_id", dense=True)
+    link_stats(spark, tables_dir).write.parquet(f"{out_dir}/link_stats")
+    corpus_audit(spark, tables_dir).write.parquet(f"{out_dir}/corpus_audit")
     return both
 
 

@@ -79,7 +79,7 @@ def parse_nested_corpus(spark: SparkSession, path: str) -> DataFrame:
     """``(court_id, years)`` per stored file; ``court_id`` comes from the folder name."""
     raw = spark.read.text(path, wholetext=True)
     cid = F.col("court_id").cast("int") if "court_id" in raw.columns else F.lit(None).cast("int")
-    return raw.select(cid.alias("court_id"), F.from_json("value", NESTED).alias("years"))
+    return raw.select(cid.alias("court_id"), F.from_json("value", NESTED, {"mode": "FAILFAST"}).alias("years"))
 
 
 def null_year_groups(parsed: DataFrame) -> DataFrame:

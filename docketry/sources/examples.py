@@ -62,8 +62,8 @@ def write_examples(
 
 
 def read_examples(spark: SparkSession, path: str) -> DataFrame:
-    """One row per envelope element: ``pos``, ``example_id`` and the record fields."""
-    env = spark.read.schema(ENVELOPE).option("multiLine", True).json(path)
+    """One row per envelope element: ``pos``, ``example_id`` and the record fields; a damaged file is an error."""
+    env = spark.read.schema(ENVELOPE).option("multiLine", True).option("mode", "FAILFAST").json(path)
     flat = env.select(F.posexplode("examples").alias("pos", "r"))
     return flat.select(
         F.col("pos").cast("long").alias("pos"),

@@ -22,13 +22,12 @@ def element_line(record_json: Column, is_first: Column) -> Column:
 def write_single_document(lines: DataFrame, sort_cols: Sequence[str], path: str) -> str:
     """Write all ``line`` rows, in ``sort_cols`` order, as one text file in ``path``.
 
-    The sort is distributed (range partitioned); ``coalesce(1)`` then reads the
-    sorted partitions in order in one writer task.
+    One file needs one writer task, so the lines are sorted there; the sort spills to disk.
     """
     (
-        lines.orderBy(*sort_cols)
+        lines.repartition(1)
+        .sortWithinPartitions(*sort_cols)
         .select("line")
-        .coalesce(1)
         .write.mode("errorifexists")
         .text(path)
     )

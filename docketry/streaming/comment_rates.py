@@ -1,11 +1,9 @@
 """Daily comment rates kept current while comments arrive as a stream.
 
 Comments flow through the same projection, filter and parent join as the batch
-report, are flagged by a scorer, deduplicated by id within the lateness bound
-and counted per UTC day.  The day counts live in Spark's state store; each
-micro-batch upserts the days it changed.  A comment up to ``lateness`` older
-than the newest one seen still counts in its own day; the default leaves a
-margin over the 60 days by which comments are known to arrive late.
+report and are flagged by a scorer.  Each micro-batch writes the day and flags
+of its comments; rates are taken over all of them when read, each id once.  So
+a comment counts in its own day however late it arrives, and no state grows.
 """
 
 from __future__ import annotations
@@ -32,19 +30,6 @@ COMMENTS = T.StructType(
 )
 
 
-def daily_counts(flagged: DataFrame, lateness: str = "90 days") -> DataFrame:
-    """Streaming ``(date, n, n_pos, n_neg)`` from flagged comments, each id once."""
-    ev = flagged.withColumn("_event_time", F.timestamp_seconds("created_utc"))
-    once = ev.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(["id"])
-    g = once.groupBy(F.window("_event_time", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("my_pos_label").alias("n_pos"),
-        F.sum("my_neg_label").alias("n_neg"),
-    )
-    day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-    return g.select(day.alias("date"), "n", "n_pos", "n_neg")
-
-
 def run_daily_rates(
     spark: SparkSession,
     source_dir: str,
@@ -52,7 +37,6 @@ def run_daily_rates(
     flag: Callable[[DataFrame], DataFrame],
     table_dir: str,
     checkpoint_dir: str,
-    lateness: str = "90 days",
     files_per_trigger: int = 1,
 ) -> None:
     """Process every comment file now in ``source_dir`` and stop (restartable from its checkpoint).
@@ -64,9 +48,11 @@ def run_daily_rates(
         "id", "body", "created_utc", "author_flair_text", "score", F.expr("substring(link_id, 4)").alias("link_id")
     )
     joined = S.join_parents(S.exclude_patterns(projected), submissions)
-    counts = daily_counts(flag(joined), lateness)
+    day = F.date_from_unix_date(F.floor(F.col("created_utc") / 86400).cast("int"))
     q = (
-        counts.writeStream.outputMode("update")
+        flag(joined)
+        .select("id", day.alias("date"), "my_pos_label", "my_neg_label")
+        .writeStream
         .foreachBatch(upsert_batch(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -76,10 +62,9 @@ def run_daily_rates(
 
 
 def current_rates(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(date, percent_pos, percent_neg)`` from the latest counts of each day."""
-    cur = read_current(spark, table_dir, ["date"])
-    return cur.select(
-        "date",
-        (F.col("n_pos") / F.col("n")).alias("percent_pos"),
-        (F.col("n_neg") / F.col("n")).alias("percent_neg"),
+    """``(date, percent_pos, percent_neg)`` over all comments so far, each id once, however late it came."""
+    return (
+        read_current(spark, table_dir, ["id"])
+        .groupBy("date")
+        .agg(F.avg("my_pos_label").alias("percent_pos"), F.avg("my_neg_label").alias("percent_neg"))
     )

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from docketry.plans import corpus_io, labelling
+from docketry.plans import corpus_io, labelling, linking
 from docketry.session import read_table
 from docketry.sources import corpus as CO
 from docketry.sources import examples as E
@@ -132,3 +132,26 @@ def test_staging_keeps_both_sets(spark, tables, scratch):
     assert len(data) == len(labels) > 0
     assert data.labeled.isna().all() and data.affirmed.isna().all()
     assert labels.labeled.notna().any()
+
+
+def test_damaged_files_are_errors(spark, scratch):
+    from docketry.sources import corpus, examples
+
+    for name, content in (("envelope", '{"examples": [{"id": 0}\n,'), ("corpus", '[[{"title": "a"')):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "part-0.txt"), "w") as f:
+            f.write(content)  # cut off on purpose
+    with pytest.raises(Exception, match="(?i)malformed"):
+        examples.read_examples(spark, os.path.join(scratch, "envelope")).collect()
+    with pytest.raises(Exception, match="(?i)malformed"):
+        corpus.parse_nested_corpus(spark, os.path.join(scratch, "corpus")).collect()
+
+
+def test_linking_and_labelling_write_their_reports(spark, tables, scratch):
+    linking.link_court_opinions(spark, tables, os.path.join(scratch, "links"))
+    for name, expected in (("link_stats", linking.link_stats), ("corpus_audit", linking.corpus_audit)):
+        assert spark.read.parquet(os.path.join(scratch, "links", name)).collect() == expected(spark, tables).collect()
+    labelling.label_examples_from_end(spark, tables, os.path.join(scratch, "labels"))
+    queue = spark.read.parquet(os.path.join(scratch, "labels", "queue")).orderBy("queue_pos").collect()
+    ids = [row.example_id for row in queue]
+    assert ids and ids == sorted(ids, reverse=True)
