@@ -28,7 +28,7 @@ SEQUENCE = 4096
 #: Tokens that a task packs at a time (64 MB), which bounds its memory whatever it reads.
 TOKENS_AT_ONCE = 16_000_000
 #: Bytes of distinct words whose tokens a task remembers before it forgets the older ones.
-REMEMBERED_BYTES = 4_000_000
+REMEMBERED_BYTES = 8_000_000
 BLANKS_AND_BREAKS = Lexer(b" \n")
 
 PIECE = T.StructType(
@@ -88,16 +88,19 @@ class Vocabulary:
         raw, _ = data(texts)
         found = words(texts, BLANKS_AND_BREAKS)
         keys, example, of = np.unique(found.hashes, return_index=True, return_inverse=True)
-        new = {}
-        for key, i in zip(keys.tolist(), example.tolist(), strict=True):
-            if key not in self.recent:
-                if key in self.older:
-                    self.recent[key] = self.older[key]
-                else:
-                    new[key] = raw[found.starts[i] : found.ends[i]].tobytes().decode()
-                self.size += int(found.ends[i] - found.starts[i])
+        listed = keys.tolist()
+        fresh = [i for i, key in enumerate(listed) if key not in self.recent]
+        begins, stops = found.starts[example[fresh]].tolist(), found.ends[example[fresh]].tolist()
+        self.size += sum(stops) - sum(begins)
+        held, new = raw.tobytes(), {}
+        for i, begin, stop in zip(fresh, begins, stops, strict=True):
+            key = listed[i]
+            if key in self.older:
+                self.recent[key] = self.older[key]
+            else:
+                new[key] = held[begin:stop].decode()
         self._learn(new)
-        coded = [self.recent[key] for key in keys.tolist()]
+        coded = list(map(self.recent.__getitem__, listed))
         flat = np.frombuffer(b"".join(coded), "<u4")
         size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         each, begins = size[of], (np.cumsum(size) - size)[of]
