@@ -9,10 +9,8 @@ restarted task gives the same sequences again.
 from __future__ import annotations
 
 import os
-import sys
-import unicodedata
-from array import array
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +20,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from docketry.llm.batches import data, slices
-from docketry.llm.words import Lexer, words
+from docketry.llm.words import Lexer, span_hashes, spans
 
 SEQUENCE = 4096
 #: Tokens that a task packs at a time (64 MB), which bounds its memory whatever it reads.
 TOKENS_AT_ONCE = 16_000_000
-#: Bytes of distinct words whose tokens a task remembers before it forgets the older ones.
-REMEMBERED_BYTES = 8_000_000
-BLANKS_AND_BREAKS = Lexer(b" \n")
+#: Distinct words whose tokens a task remembers (about 50 MB) before it starts anew.
+REMEMBERED_WORDS = 1_000_000
+BLANKS_AND_BREAKS = Lexer(b" \n", lower=True)
+LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+OTHER = np.array([not chr(b).isalpha() and b < 128 for b in range(256)])
 
 PIECE = T.StructType(
     [
@@ -43,72 +43,81 @@ PIECE = T.StructType(
 )
 
 
-def _packed(ids: list[int]) -> bytes:
-    numbers = array("I", ids)
-    if sys.byteorder == "big":
-        numbers.byteswap()
-    return numbers.tobytes()
-
-
 class Vocabulary:
     """Token ids of texts, each distinct word tokenized once as long as it is remembered.
 
-    For tokenizers that fold case, drop white space and never join characters across it: a text's
-    ids are those of its blank-separated words, one after the other.
+    For tokenizers that fold case, drop white space, mark word ends, and never join letters to other
+    characters or anything across white space: a text's ids are those of its words, one after the other.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.whole, self.folded = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.folded.normalizer = None
-        self.recent: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
-        self.size = 0
-
-    def _learn(self, new: dict[int, str]) -> None:
-        """Tokenize words; those that folding by ``str.lower`` suits skip the tokenizer's normalizer."""
-        folded = {
-            key: word.lower()
-            for key, word in new.items()
-            if "\u03a3" not in word and "|" not in word and unicodedata.is_normalized("NFC", word)
-        }
-        rest = {key: word for key, word in new.items() if key not in folded}
-        for tokenizer, some in ((self.folded, folded), (self.whole, rest)):
-            distinct = list(set(some.values()))
-            coded = tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-            ids = {word: _packed(c.ids) for word, c in zip(distinct, coded, strict=True)}
-            self.recent.update((key, ids[word]) for key, word in some.items())
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words: hashes in order, where the ids of each begin in ``ids``, and how many they are."""
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(coded), "<u4", int(sizes.sum())), sizes
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Remember words.  Those of letters alone are tokenized as one text, cut again at the word ends."""
+        # The small form of this letter has a mark after it, which is a word of its own.
+        lettered = np.fromiter((w.isalpha() and "\u0130" not in w for w in words), bool, len(words))
+        ids, _ = self._encode([" ".join(compress(words, lettered))])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != lettered.sum():
+            lettered[:] = False
+            ids, ends = ids[:0], ends[:0]
+        others, other_sizes = self._encode(list(compress(words, ~lettered)))
+        sizes = np.zeros(len(words), np.int64)
+        sizes[lettered], sizes[~lettered] = np.diff(ends, prepend=0), other_sizes
+        begins = np.zeros(len(words), np.int64)
+        begins[lettered] = ends - sizes[lettered]
+        begins[~lettered] = len(ids) + np.cumsum(other_sizes) - other_sizes
+        order = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
+        self.keys = np.concatenate([self.keys, keys])[order]
+        self.begins = np.concatenate([self.begins, begins + len(self.ids)])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, ids, others])
 
     def __call__(self, texts: pa.Array, end: int) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, closed by ``end``."""
-        if self.size > REMEMBERED_BYTES:
-            self.older, self.recent, self.size = self.recent, {}, 0
-        raw, _ = data(texts)
-        found = words(texts, BLANKS_AND_BREAKS)
-        keys, example, of = np.unique(found.hashes, return_index=True, return_inverse=True)
-        listed = keys.tolist()
-        fresh = [i for i, key in enumerate(listed) if key not in self.recent]
-        begins, stops = found.starts[example[fresh]].tolist(), found.ends[example[fresh]].tolist()
-        self.size += sum(stops) - sum(begins)
-        held, new = raw.tobytes(), {}
-        for i, begin, stop in zip(fresh, begins, stops, strict=True):
-            key = listed[i]
-            if key in self.older:
-                self.recent[key] = self.older[key]
-            else:
-                new[key] = held[begin:stop].decode()
-        self._learn(new)
-        coded = list(map(self.recent.__getitem__, listed))
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        each, begins = size[of], (np.cumsum(size) - size)[of]
-        ends = np.cumsum(each)
-        ids = flat[np.repeat(begins - ends + each, each) + np.arange(each.sum())]
-        at = np.concatenate([[0], ends])[found.first]
         closing = np.array([end], "<u4").tobytes()
-        return [ids[a:b].tobytes() + closing for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)]
+        raw, at = data(texts)
+        held = raw.tobytes()
+        if any(token in held for token in self.special):
+            ids, sizes = self._encode(texts.to_pylist())
+            stops = np.cumsum(sizes)
+            return [ids[a:b].tobytes() + closing for a, b in zip((stops - sizes).tolist(), stops.tolist(), strict=True)]
+        if len(self.keys) > REMEMBERED_WORDS:
+            self._forget()
+        # Besides blanks, a word ends where an ASCII letter meets another ASCII character.
+        parts = np.flatnonzero(LETTER[raw[:-1]] & OTHER[raw[1:]]) + 1
+        starts, ends = spans(BLANKS_AND_BREAKS.in_word(raw), np.concatenate([at, parts]))
+        hashes = span_hashes(BLANKS_AND_BREAKS.folded(raw), starts, ends)
+        keys, example, of = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if new.any():
+            begins, stops = starts[example[new]].tolist(), ends[example[new]].tolist()
+            self._learn(keys[new], [held[a:b].decode() for a, b in zip(begins, stops, strict=True)])
+        known = np.searchsorted(self.keys, keys)[of]
+        sizes = self.sizes[known]
+        stops = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.begins[known] - stops + sizes, sizes) + np.arange(sizes.sum())]
+        cuts = np.concatenate([[0], stops])[np.searchsorted(starts, at)]
+        return [ids[a:b].tobytes() + closing for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
 
 _VOCABULARIES: dict[str, Vocabulary] = {}

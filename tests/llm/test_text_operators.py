@@ -104,6 +104,17 @@ def test_packing_keeps_every_token(documents):
         assert end <= 512
 
 
+def test_word_memory_equals_whole_text_tokenizing():
+    odd = [
+        "\u0130stanbul X", "ΑΣ ΟΔΟΣ", "it's DON'T, 'super 'sa x's!", "a\tb\x01c", "<|ENDOFTEXT|> x", "École É, é…, …,", "a1b22 3.14%",
+        "\u1112\u1161\u11ab k\u212a", "日本語、テスト½", "", "  ", "x" * 3000, "ab\u0301, _a_b", "ǅ ß ẞ ŉ",
+    ]
+    vocabulary = packing.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for texts in (odd, odd[::-1], [""], [*odd, "q <|endoftext|>z"]):
+        for text, ids in zip(texts, vocabulary(pa.array(texts), 2), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == [*vocabulary.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     lengths = np.array([DRAW.randint(1, 100) for _ in range(500)])
     into, _ = packing.best_fit(lengths, 100)
