@@ -91,12 +91,20 @@ def chain_stops(chains: DataFrame, parsed: DataFrame, stored: DataFrame, base: s
     ).where(F.col("reason").isNotNull())
 
 
-def assemble_corpus(parsed: DataFrame, stored: DataFrame, base: str = BASE, needle: str = "In re") -> DataFrame:
-    """One row per kept case link of every index, in scraper order, with its page's text."""
+def year_chains(parsed: DataFrame, base: str = BASE) -> DataFrame:
+    """The listing pages of every year that an index links to, as ``follow_pagination`` gives them."""
+    years = resolve_links(index_links(parsed), "href", base, "url").where(F.col("url").isNotNull())
+    return follow_pagination(years.select("url"), next_links(parsed, parsed, base), parsed)
+
+
+def assemble_corpus(parsed: DataFrame, chains: DataFrame, base: str = BASE, needle: str = "In re") -> DataFrame:
+    """One row per kept case link of every index, in scraper order, with its page's text.
+
+    ``chains`` are the ``year_chains`` of the same pages.
+    """
     years = resolve_links(index_links(parsed), "href", base, "year_url").select(
         F.col("page_url").alias("index_url"), F.col("link_pos").alias("group_pos"), "year_url"
     )
-    chains = follow_pagination(years.select(F.col("year_url").alias("url")), next_links(parsed, stored, base), stored)
     listings = years.join(chains.withColumnRenamed("seed_url", "year_url"), "year_url")
     links = resolve_links(exclude_titles(case_links(parsed), "title", needle), "href", base, "url")
     rows = listings.join(links.withColumnRenamed("page_url", "listing_url"), listings.page_url == F.col("listing_url"))

@@ -43,13 +43,14 @@ def apply_thresholds(
     ).select(*SCORED_COLUMNS)
 
 
+def _flagged_shares() -> list[Column]:
+    n = F.count(F.lit(1))
+    return [(F.sum("my_pos_label") / n).alias("percent_pos"), (F.sum("my_neg_label") / n).alias("percent_neg")]
+
+
 def rates(df: DataFrame, *keys: Column) -> DataFrame:
     """Per group: ``percent_pos`` and ``percent_neg`` as fractions of the group's rows."""
-    n = F.count(F.lit(1))
-    return df.groupBy(*keys).agg(
-        (F.sum("my_pos_label") / n).alias("percent_pos"),
-        (F.sum("my_neg_label") / n).alias("percent_neg"),
-    )
+    return df.groupBy(*keys).agg(*_flagged_shares())
 
 
 def rates_by_parent(scored: DataFrame) -> DataFrame:
@@ -72,6 +73,14 @@ def rates_by_parent_score(scored: DataFrame) -> DataFrame:
     return rates(scored, F.col("submission_score").alias("story_score"))
 
 
+def rates_by_parent_day(scored: DataFrame) -> DataFrame:
+    """Each thread's rates from day to day, with the comments behind them; days without comments have no row."""
+    day = utc_date(F.col("created_utc")).alias("date")
+    return scored.groupBy("link_id", day, "submissions_title").agg(
+        F.count(F.lit(1)).alias("n_comments"), *_flagged_shares()
+    )
+
+
 REPORTS = {
     "rates_by_parent": rates_by_parent,
     "rates_by_day": rates_by_day,
@@ -122,6 +131,27 @@ def corpus_audit(opinions: DataFrame, courts: DataFrame) -> DataFrame:
     )
 
 
+def outcome_rates_by_court(placed: DataFrame) -> DataFrame:
+    """Per court and year: examples, labelled ones, and how often these were affirmed or reversed.
+
+    ``placed`` has a row for each example and court that ruled on it: ``court_id``, ``level``, ``year``
+    and the label fields.  Examples of class ``both`` count as labelled, but in neither rate.
+    """
+    labelled = F.col("labeled").isNotNull()
+    n = F.count(F.when(labelled, 1))
+
+    def rate(flag: str) -> Column:
+        return F.when(n > 0, F.count(F.when(labelled & (F.col(flag) == 1), 1)) / n).alias(f"{flag}_rate")
+
+    return placed.groupBy("court_id", "level", "year").agg(
+        F.count(F.lit(1)).alias("n_examples"),
+        n.alias("n_labeled"),
+        rate("affirmed"),
+        rate("reversed"),
+        (n / F.count(F.lit(1))).alias("labeled_share"),
+    )
+
+
 def outcome_rates_by_year(combined: DataFrame) -> DataFrame:
     """Per (jurisdiction, year): examples, labelled ones, class counts and reversal rate."""
     lab = F.col("labeled").isNotNull()

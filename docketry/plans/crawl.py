@@ -24,15 +24,11 @@ class Crawl:
     def __init__(self, spark: SparkSession, tables_dir: str, base: str = CR.BASE):
         self.base = base
         self.pages = read_table(spark, tables_dir, "court_pages")
-        self.stored = PG.stored_pages(spread(self.pages))
-        self.parsed = PG.read_pages(self.stored).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def year_links(self) -> DataFrame:
-        return _resolve(CR.index_links(self.parsed), "href", self.base, "url")
+        # Every stored page has one parsed row, so later steps take the stored urls from here, not from the html.
+        self.parsed = PG.read_pages(PG.stored_pages(spread(self.pages))).persist(StorageLevel.MEMORY_AND_DISK)
 
     def chains(self) -> DataFrame:
-        seeds = self.year_links().select("url").where(F.col("url").isNotNull())
-        return CR.follow_pagination(seeds, CR.next_links(self.parsed, self.stored, self.base), self.stored)
+        return CR.year_chains(self.parsed, self.base)
 
 
 def latest_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +61,7 @@ def follow_pagination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pagination_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chains that stopped at a loop or at a next link to a missing page."""
     c = Crawl(spark, tables_dir)
-    return CR.chain_stops(c.chains(), c.parsed, c.stored, c.base)
+    return CR.chain_stops(c.chains(), c.parsed, c.parsed, c.base)
 
 
 def extract_opinion_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +70,7 @@ def extract_opinion_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_case_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Crawl(spark, tables_dir)
-    return CR.missing_case_pages(c.parsed, c.pages, c.stored, c.base)
+    return CR.missing_case_pages(c.parsed, c.pages, c.parsed, c.base)
 
 
 def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,12 +81,13 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or work_dir(spark, "crawl")
     c = Crawl(spark, tables_dir)
-    corpus = CR.assemble_corpus(c.parsed, c.stored, c.base).persist(StorageLevel.MEMORY_AND_DISK)
+    chains = c.chains()
+    corpus = CR.assemble_corpus(c.parsed, chains, c.base).persist(StorageLevel.MEMORY_AND_DISK)
     groups = CR.index_links(c.parsed).select(F.col("page_url").alias("index_url"), F.col("link_pos").alias("group_pos"))
     indexes = groups.select("index_url").distinct()
     CO.write_nested(corpus, groups, indexes, "index_url", "seq", f"{out_dir}/corpus")
-    CR.missing_case_pages(c.parsed, c.pages, c.stored, c.base).write.parquet(f"{out_dir}/missing_case_pages")
-    CR.chain_stops(c.chains(), c.parsed, c.stored, c.base).write.parquet(f"{out_dir}/pagination_stops")
+    CR.missing_case_pages(c.parsed, c.pages, c.parsed, c.base).write.parquet(f"{out_dir}/missing_case_pages")
+    CR.chain_stops(chains, c.parsed, c.parsed, c.base).write.parquet(f"{out_dir}/pagination_stops")
     return corpus
 
 

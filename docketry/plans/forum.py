@@ -67,16 +67,15 @@ def approx_distinct_commenters_by_parent(spark: SparkSession, tables_dir: str) -
 
     A HyperLogLog sketch of 1% error misses by one author on small threads,
     which is more than 5% there.  A two-level count is exact at little extra
-    cost: distinct ``(thread, author)`` pairs shuffle by both keys, so even the
-    megathread spreads over many tasks, and the per-thread sums are combined
-    map-side before they meet.
+    cost: comments are counted per ``(thread, author)``, so even the megathread
+    spreads over many tasks, and the per-thread sums are combined map-side
+    before they meet.
     """
-    c = comments(spark, tables_dir).dropDuplicates(["id"]).select(
-        F.expr("substring(link_id, 4)").alias("link_id"), "author"
+    c = comments(spark, tables_dir).dropDuplicates(["id"])
+    by_author = c.groupBy(F.expr("substring(link_id, 4)").alias("link_id"), "author").agg(F.count(F.lit(1)).alias("n"))
+    return by_author.groupBy("link_id").agg(
+        F.sum("n").alias("n_comments"), F.count("author").cast("double").alias("approx_authors")
     )
-    n = c.groupBy("link_id").agg(F.count(F.lit(1)).alias("n_comments"))
-    authors = c.distinct().groupBy("link_id").agg(F.count(F.lit(1)).cast("double").alias("approx_authors"))
-    return n.join(authors, "link_id")
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the jobs above.

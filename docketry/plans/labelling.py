@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import labels as LB
+from docketry.operators.reports import outcome_rates_by_court
 from docketry.operators.reports import outcome_rates_by_year as _outcome_rates
 from docketry.plans import linking as PL
 from docketry.session import read_table, work_dir
@@ -77,17 +78,22 @@ def label_queue(
     return LB.label_queue(done, reverse).select("queue_pos", "example_id", "title", "url", "summary")
 
 
-def _both_annotators(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    ex = PL.label_examples(spark, tables_dir).persist()
+def _both_annotators(
+    spark: SparkSession, tables_dir: str, examples: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    ex = examples if examples is not None else PL.label_examples(spark, tables_dir).persist()
     return (
         labelled_examples(spark, tables_dir, PRIMARY, ex),
         labelled_examples(spark, tables_dir, SECONDARY, ex),
     )
 
 
-def combined_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The primary's labelled set with gaps filled from the secondary's."""
-    primary, secondary = _both_annotators(spark, tables_dir)
+def combined_labels(spark: SparkSession, tables_dir: str, examples: DataFrame | None = None) -> DataFrame:
+    """The primary's labelled set with gaps filled from the secondary's.
+
+    ``examples`` is the label side of the link pairs, where the caller has it already.
+    """
+    primary, secondary = _both_annotators(spark, tables_dir, examples)
     return LB.merge_labels(primary, secondary.select("example_id", *LB.LABEL_FIELDS))
 
 
@@ -133,6 +139,16 @@ def outcome_rates_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _outcome_rates(placed)
 
 
+def outcome_rates_by_court_level_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each supreme court affirmed or reversed, and each appeal court was, per year of its opinion."""
+    both = PL.examples(spark, tables_dir).select("example_id", "side", "opinion_id").persist()
+    merged = combined_labels(spark, tables_dir, both.where(F.col("side") == "label").drop("side"))
+    ops = read_table(spark, tables_dir, "opinions").select("opinion_id", "court_id", "year")
+    courts = read_table(spark, tables_dir, "courts").select("court_id", "level")
+    placed = both.join(merged.select("example_id", *LB.LABEL_FIELDS), "example_id")
+    return outcome_rates_by_court(placed.join(ops, "opinion_id").join(courts, "court_id"))
+
+
 def examples_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the primary-labelled set in its envelope and read it back, one row per element."""
     out_dir = out_dir or work_dir(spark, "round-trip")

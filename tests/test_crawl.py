@@ -116,7 +116,7 @@ def test_long_chain_is_walked_in_order(spark):
 
 def test_assembled_corpus(spark, site):
     raw, stored, parsed = site
-    rows = CR.assemble_corpus(parsed, stored).orderBy("seq").collect()
+    rows = CR.assemble_corpus(parsed, CR.year_chains(parsed)).orderBy("seq").collect()
     got = [(r.group_pos, r.item_pos, r.seq, r.title, r.opinion) for r in rows]
     assert got == [
         (0, 0, 0, "Alpha v. Beta & Co.", "First.It is so ordered."),

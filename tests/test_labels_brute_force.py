@@ -17,6 +17,23 @@ def brute_labels(ann, examples, who):
     return {e: code.get(o) for e, o in zip(examples.example_id, examples.opinion_id)}
 
 
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_outcome_rates_by_court(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    ops = read_table(spark, tables_dir, "opinions").select("opinion_id", "court_id", "year").toPandas()
+    levels = dict(read_table(spark, tables_dir, "courts").select("court_id", "level").toPandas().values)
+    labels = {r.example_id: r for r in PLB.combined_labels(spark, tables_dir).collect()}
+    sides = PL.examples(spark, tables_dir).select("example_id", "opinion_id").toPandas().merge(ops, on="opinion_id")
+    want = {}
+    for (court, year), rows in sides.groupby(["court_id", "year"]):
+        own = [labels[e] for e in rows.example_id]
+        done = [r for r in own if r.labeled]
+        rates = [sum(r[flag] for r in done) / len(done) if done else None for flag in ("affirmed", "reversed")]
+        want[(court, levels[court], year)] = (len(own), len(done), *rates, len(done) / len(own))
+    got = {tuple(r[:3]): tuple(r[3:]) for r in PLB.outcome_rates_by_court_level_year(spark, tables_dir).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_labelling_chain(spark, request, which):
     tables_dir = request.getfixturevalue(which)

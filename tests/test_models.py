@@ -79,17 +79,41 @@ def test_polarity_classifiers_train_save_and_reload(spark, tables, scratch):
     for lab in ("pos", "neg"):
         assert res[lab].n_train + res[lab].n_test == n_docs
         assert res[lab].test_auc > 0.6
-    clf = C.Classifiers.load(spark, model_dir, PM.POLARITY_MODELS)
-    docs = PM.labelled_comment_docs(spark, tables).limit(50)
-    a = {r.id: (r.p_pos, r.p_neg) for r in clf.score(docs, {"pos": "p_pos", "neg": "p_neg"}).collect()}
-    b = {r.id: (r.p_pos, r.p_neg) for r in C.Classifiers.load(spark, model_dir, PM.POLARITY_MODELS)
-         .score(docs, {"pos": "p_pos", "neg": "p_neg"}).collect()}
-    assert a == b and all(0 <= p <= 1 and 0 <= q <= 1 for p, q in a.values())
     scored = PM.score_comments(spark, tables, model_dir).toPandas()
     assert set(scored.my_pos_label) <= {0, 1} and set(scored.my_neg_label) <= {0, 1}
     assert not math.isnan(res["pos"].test_auc)
 
 
+def test_reloaded_classifier_scores_as_the_fitted_one(spark, tables, scratch):
+    docs = PM.labelled_comment_docs(spark, tables).cache()
+    vectorizer = C.vectorizer(C.fit_vocabulary(docs))
+    fitted = C.Classifiers(vectorizer, {"pos": C.train_classifier(vectorizer.transform(docs), "pos", folds=2)})
+    fitted.save(os.path.join(scratch, "saved"))
+    reloaded = C.Classifiers.load(spark, os.path.join(scratch, "saved"), ["pos"])
+    a, b = ({r.id: r.p for r in c.score(docs, {"pos": "p"}).collect()} for c in (fitted, reloaded))
+    assert a == b and len(set(a.values())) > 1 and all(0 <= p <= 1 for p in a.values())
+
+
+def test_vocabulary_and_held_terms(spark):
+    docs = spark.createDataFrame(
+        [(1, ["a", "b"]), (2, ["b", "c", "a b"]), (3, ["b", "a"]), (4, []), (5, None)], "id int, terms array<string>"
+    )
+    vocab = C.fit_vocabulary(docs, min_docs=2)
+    assert {(r.term, r.doc_freq) for r in vocab.collect()} == {("a", 2), ("b", 3)}
+    held = C.vectorize_binary(docs, vocab)
+    assert sorted(map(tuple, held.collect())) == [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (3, "b")]
+    assert held._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_thresholds_are_strict(spark):
+    from docketry.operators import reports as R
+
+    rows = spark.createDataFrame([("a", 0.2, 0.25), ("b", 0.21, 0.26)], "id string, p double, q double")
+    others = {c: F.lit(None) for c in R.SCORED_COLUMNS if c != "id" and not c.startswith("my_")}
+    flagged = R.apply_thresholds(rows.withColumns(others), F.col("p"), F.col("q"))
+    assert {r.id: (r.my_pos_label, r.my_neg_label) for r in flagged.collect()} == {"a": (0, 0), "b": (1, 1)}
+
+
 def test_polarity_job_reads_headerless_csv(spark, tables, scratch):
     from docketry.plans import forum
     from docketry.session import read_table
