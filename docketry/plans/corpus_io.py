@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketry.session import read_table, work_dir
 from docketry.sources import corpus as CO
+from docketry.sources import saved_files as SF
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -48,3 +49,29 @@ def write_by_year(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return CO.read_by_year(spark, path).withColumn("court_id", F.col("court_id").cast("int")).withColumn(
         "year", F.col("year").cast("int")
     )
+
+
+def merge_corpus_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the corpus files of repeated scraper runs into one current record per court and case.
+
+    Damaged files are set aside in ``damaged_files`` under ``out_dir``, with their content, and year
+    lists stored as null are reported in ``null_year_groups``.
+    """
+    out_dir = out_dir or work_dir(spark, "merged-files")
+    # Files are parsed once: the three results below read the written year lists.
+    lists = f"{out_dir}/year_lists"
+    SF.parse_saved_files(read_table(spark, tables_dir, "corpus_files")).write.mode("errorifexists").parquet(lists)
+    parsed = spark.read.parquet(lists)
+    parsed.where("damaged").select("file_id", "court_id", "saved_at", "content").write.mode("errorifexists").parquet(
+        f"{out_dir}/damaged_files"
+    )
+    SF.null_years(parsed, read_table(spark, tables_dir, "courts")).write.mode("errorifexists").parquet(
+        f"{out_dir}/null_year_groups"
+    )
+    return SF.current_records(parsed)
+
+
+def years_to_scrape_again(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The years whose lists are null in saved corpus files, for each file that lacks them."""
+    parsed = SF.parse_saved_files(read_table(spark, tables_dir, "corpus_files"))
+    return SF.null_years(parsed, read_table(spark, tables_dir, "courts"))

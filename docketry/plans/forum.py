@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators import labels as LB
 from docketry.operators import select as S
-from docketry.session import read_table
+from docketry.session import read_table, work_dir
 from docketry.sources.files import read_label_csv
 
 
@@ -129,3 +129,10 @@ SELECT substr(link_id, 4) AS link_id, count(*) AS n_comments, count(DISTINCT aut
 FROM (SELECT DISTINCT id, link_id, author FROM comments)
 GROUP BY substr(link_id, 4)
 """
+
+
+def stage_label_csv(spark: SparkSession, csv_path: str, path: str | None = None) -> DataFrame:
+    """Stage a headerless CSV of polarity marks as Parquet at ``path``, which must not exist yet, and read it back."""
+    path = path or f"{work_dir(spark, 'label-marks')}/marks"
+    read_label_csv(spark, csv_path).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -95,10 +95,25 @@ def test_label_csv_round_trip_is_positional(spark, tables, scratch):
     path = files.write_label_csv(labels, os.path.join(scratch, "labels_csv"))
     back = files.read_label_csv(spark, path)
     assert back.columns == ["_c0", "_c1", "_c2", "_c3"]
-    def norm(rows):
-        return sorted(tuple("" if v is None else v for v in r) for r in rows)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, labels.collect()))
 
-    assert norm(back.collect()) == norm(labels.collect())
+
+def test_staged_label_csv_keeps_odd_marks(spark, scratch):
+    from docketry.plans import forum
+    from docketry.sources import files
+
+    # Made-up marks for the test: quotes, line breaks, backslashes, and every kind of empty field.
+    rows = [
+        ("a", "", None, " 1"), ("b,c", 'say "x"', "l1\nl2", ""), (None, None, None, None), ("", "", "", ""),
+        ("back\\slash", '\\"', "r1\r\nr2", "\r"), ("#x", "é😀", "\t", " "), ("", "x", None, "1.0"), ("", "x", None, "1.0"),
+    ]
+    marks = spark.createDataFrame(rows, files.LABEL_CSV)
+    csv = files.write_label_csv(marks, os.path.join(scratch, "csv"))
+    staged = os.path.join(scratch, "staged")
+    assert sorted(map(repr, map(tuple, forum.stage_label_csv(spark, csv, staged).collect()))) == sorted(map(repr, rows))
+    with pytest.raises(Exception, match="already exists"):
+        forum.stage_label_csv(spark, csv, staged)
+    assert spark.read.parquet(staged).count() == len(rows)
 
 
 def test_json_lines_with_declared_schema(spark, scratch):

@@ -163,3 +163,21 @@ def test_vector_model_equals_long_form_without_python(spark, tables):
             got[(r.doc, vocab[i])] = v
     assert set(got) == set(long)
     assert max(abs(got[k] - long[k]) for k in long) < 1e-12
+
+
+def test_outcome_terms_equal_a_plain_count(spark, tables):
+    from docketry.plans import linking as PL
+
+    docs = PM.outcome_docs(spark, tables, PL.examples(spark, tables)).collect()
+    total = sum(d.reversed for d in docs) / len(docs)
+    counts: dict[str, list[int]] = {}
+    for d in docs:
+        for term in set(d.terms):
+            held = counts.setdefault(term, [0, 0, 0, 0])
+            for i, n in enumerate((d.affirmed, d.reversed, d.both, 1)):
+                held[i] += n
+    want = {t: (a, r, b, r / n / total) for t, (a, r, b, n) in counts.items() if n >= 10}
+    got = {r.term: tuple(r)[1:] for r in PM.outcome_terms(spark, tables).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(got[t][:3] == want[t][:3] and abs(got[t][3] - want[t][3]) < 1e-12 for t in want)
+    assert PM.outcome_terms(spark, tables, min_docs=10**9).count() == 0
