@@ -10,6 +10,8 @@
 4. *Groups.*  Links are contracted to components.  Buckets whose members are still in different
    components get a further star around the best-connected member outside the first hub's
    component, until a round finds no new link.
+5. *The rest.*  What is still apart in a bucket then meets pair by pair.  A bitmap of each set tells
+   without error which of these pairs differ too much, so few full sets are compared.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from docketry.llm.words import BLANKS_FOLDED, mix, runs, words
 BANDS, ROWS = 30, 5
 SIMILAR_PERCENT = 80
 _EMPTY = np.uint64(2**64 - 1)
+#: 64-bit parts of the bitmap of a set.
+BITMAP = 16
+#: Members of a bucket that one task pairs with as many others.
+BLOCK = 256
 
 SKETCH = T.StructType(
     [
@@ -38,7 +44,11 @@ SKETCH = T.StructType(
     ]
 )
 SHINGLES = T.StructType(
-    [T.StructField("set_id", T.LongType()), T.StructField("shingles", T.ArrayType(T.LongType()))]
+    [
+        T.StructField("set_id", T.LongType()),
+        T.StructField("shingles", T.ArrayType(T.LongType())),
+        T.StructField("bitmap", T.ArrayType(T.LongType())),
+    ]
 )
 
 
@@ -115,7 +125,11 @@ def full_sets(size: int):
     def compute(texts: pa.Array) -> list:
         shingles, first = shingle_sets(texts, size)
         lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
-        return [_optional(_ids(shingles, first), np.diff(first) > 0), lists]
+        bits = np.zeros((len(texts), 64 * BITMAP), bool)
+        bits[np.repeat(np.arange(len(texts)), np.diff(first)), (mix(shingles) % np.uint64(64 * BITMAP)).astype(int)] = True
+        parts = pa.array(np.packbits(bits, axis=1).reshape(-1).view(np.int64))
+        bitmaps = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BITMAP), parts)
+        return [_optional(_ids(shingles, first), np.diff(first) > 0), lists, bitmaps]
 
     return compute
 
@@ -139,12 +153,51 @@ def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members in different components, but for those that can't be linked.
+
+    Each bit that only one of two bitmaps has stands for a shingle that only one of the sets has, and
+    linked sets have few of these.  Large buckets are dealt to tasks in blocks of pairs.
+    """
+    blocks = F.ceil(F.col("held") / BLOCK)
+    dealt = (
+        members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")), "bucket")
+        .join(sets.select("set_id", "bitmap"), "set_id")
+        .select(
+            "bucket",
+            F.struct("set_id", "n_shingles", "component", "bitmap").alias("set"),
+            F.pmod(F.xxhash64("set_id"), blocks).alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"),
+        )
+    )
+    one = dealt.select("bucket", F.col("own").alias("row"), F.col("other").alias("column"), F.col("set").alias("a"))
+    two = dealt.select("bucket", F.col("other").alias("row"), F.col("own").alias("column"), F.col("set").alias("b"))
+    smaller, larger = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+    differing = sum(F.bit_count(F.col("a.bitmap")[i].bitwiseXOR(F.col("b.bitmap")[i])) for i in range(BITMAP))
+    return (
+        one.join(two, ["bucket", "row", "column"])
+        .where(
+            (F.col("a.set_id") < F.col("b.set_id"))
+            & (F.col("a.component") != F.col("b.component"))
+            & (100 * smaller >= SIMILAR_PERCENT * larger)
+            & ((100 + SIMILAR_PERCENT) * differing <= (100 - SIMILAR_PERCENT) * (smaller + larger))
+        )
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+        .distinct()
+    )
+
+
 def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     return members.join(components, members["set_id"] == components["node"], "left").select(
         *[members[c] for c in members.columns], F.coalesce("component", "set_id").alias("component")
     )
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(links))
+
+
 def group_near_duplicates(
     documents: DataFrame,
     text: str = "text",
@@ -180,7 +233,7 @@ def group_near_duplicates(
     hubs = members.groupBy("bucket").agg(F.max_by(hub, rank).alias("hub"))
     found = stored(_confirmed(_stars(members, hubs), sets), "links")
     components = connected_components(found)
-    while not found.isEmpty():
+    while True:
         placed = _labelled(members, components)
         parted = placed.groupBy("bucket").agg(
             F.max_by("component", rank).alias("first"),
@@ -188,13 +241,17 @@ def group_near_duplicates(
             F.max("component").alias("high"),
         )
         open_buckets = stored(placed.join(parted.where("low != high").select("bucket", "first"), "bucket"), "open")
+        if found.isEmpty():
+            break
         outside = open_buckets.where("component != first").groupBy("bucket").agg(
             F.max_by(hub, rank).alias("hub"), F.max_by("component", rank).alias("own")
         )
         others = open_buckets.join(outside.select("bucket", "own"), "bucket").where("component != own")
         found = stored(_confirmed(_stars(others, outside.drop("own")), sets), "links")
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = connected_components(known.union(found))
+        components = _joined(components, found)
+    rest = stored(_confirmed(_pairs_apart(open_buckets, sets), sets), "links")
+    if not rest.isEmpty():
+        components = _joined(components, rest)
 
     group = F.coalesce("component", "set_id")
     labelled = sketched.drop("buckets").join(components, F.col("set_id") == F.col("node"), "left").withColumn("_group", group)

@@ -79,6 +79,18 @@ def test_groups_equal_brute_force(documents):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(sets[i]), smallest[g], smallest[g] == i)
 
 
+def test_all_groups_that_share_one_bucket_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BANDS", 1)
+    monkeypatch.setattr(near_duplicates, "ROWS", 1)
+    bucket, texts = near_duplicates.sketches(2), []
+    while not texts or len(set(map(str, bucket(pa.array(texts))[2]))) > 1:
+        passage = prose(60)
+        texts = [text + end for text in (f"{passage} {prose(25)}" for _ in range(5)) for end in ("", " tail")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(table, shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(10)}
+
+
 def test_one_row_of_repeated_documents_stays(documents):
     twice = documents.where("doc_id in (1, 5, 6, 10)").unionByName(documents.where("doc_id in (5, 10)"))
     left = near_duplicates.drop_near_duplicates(twice)
