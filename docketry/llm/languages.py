@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +22,6 @@ from pyspark.sql import types as T
 from docketry.llm.batches import slices, with_columns
 
 ORDER = 4
-#: Probabilities that the models hold at most (80 MB).  Rare n-grams beyond that are left to the
-#: smoothing, which estimates them from shorter ones.
-MODEL_CELLS = 20_000_000
 UNKNOWN = "und"
 _LOW = np.uint64(16)
 _LETTERS: list[np.ndarray] = []
@@ -226,22 +224,13 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     Rows without a language are left out; null and empty texts add nothing.  A language whose texts
     hold no letter has no model, and without any model every text is of unknown language.
     """
-    counts = count_grams(labelled, text, lang).persist()
-    try:
-        bands = counts.groupBy("lang", F.floor(F.log2("n")).alias("band")).agg(F.count(F.lit(1)).alias("grams")).collect()
-        names = sorted({row.lang for row in bands})
-        room, least = MODEL_CELLS // max(1, len(names)), 0
-        for band in sorted({row.band for row in bands}, reverse=True):
-            room -= sum(row.grams for row in bands if row.band == band)
-            if room < 0:
-                least = 2 ** (band + 1)
-                break
-        table = counts.where(F.col("n") >= least).toArrow()
-    finally:
-        counts.unpersist()
-    lang_of = np.array(table.column("lang").to_pylist(), object)
-    keys, times = (table.column(c).to_numpy() for c in ("gram", "n"))
-    split = [_tallied(keys[lang_of == name].view(np.uint64), times[lang_of == name]) for name in names]
+    table = count_grams(labelled, text, lang).toArrow()
+    names = sorted(table.column("lang").unique().to_pylist())
+    split = []
+    for name in names:
+        own = table.filter(pc.equal(table.column("lang"), name))
+        keys, times = (own.column(c).to_numpy() for c in ("gram", "n"))
+        split.append(_tallied(keys.view(np.uint64), times))
     return LanguageModels(names, split)
 
 

@@ -153,6 +153,13 @@ def test_languages_and_rejection(spark):
     assert {r.lang_pred for r in languages.identify_languages(some, nobody).collect()} == {"und"}
 
 
+def test_rare_letter_groups_of_many_languages_count(spark):
+    rows = [("".join(chr(DRAW.randint(0x4E00, 0x9FA5)) for _ in range(50)), f"l{i:03}") for i in range(700)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    got = languages.identify_languages(table, languages.fit_languages(table)).collect()
+    assert all(r.lang_pred == r.lang and not r.lang_rejected for r in got)
+
+
 def test_toxic_words_are_learned(spark):
     # "grobnik" stands for an insult.
     bad = spark.createDataFrame([(prose(30) + " grobnik " + prose(5),) for _ in range(60)], "text string")
