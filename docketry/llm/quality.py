@@ -4,6 +4,9 @@ Fixed cutoffs suit one corpus and fail the next.  Here every (language, source)
 own normal range in quantile sketches (KLL), which merge: partial sketches meet in the shuffle,
 groups with few documents lean on the merged sketches of their language, or of the whole corpus.
 A document is rejected when it lies far outside its group's middle range.
+
+A group that is mostly junk would call junk normal.  So no limit goes far beyond what the lower half of
+the language, and for shares of the corpus, suggests: that half stays clean while junk is the smaller part.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ MIN_GROUP = 200
 SPREADS, EVENTS = 10.0, 8.0
 #: Least interquartile range of a share, for groups whose documents are all alike.
 LEAST_SPREAD = 0.004
+#: How many times the limit of its language or of the corpus a group's own limit may reach.
+MARGIN = 2.0
 
 
 def _per_text(mask: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -109,6 +114,7 @@ def group_limits(measured: DataFrame, groups: tuple[str, str]) -> DataFrame:
     """Each group's upper limit per ratio, from its quantile sketches.
 
     Columns: the two group columns, and ``limit_<ratio>``.  One row per distinct pair of groups.
+    Word lengths differ too much between scripts to be bounded by the corpus where the language is known well.
     """
     outer, inner = groups
     sketches = measured.groupBy(outer, inner).agg(
@@ -123,7 +129,11 @@ def group_limits(measured: DataFrame, groups: tuple[str, str]) -> DataFrame:
             q1, q3 = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.75))
             return (q3 + SPREADS * F.greatest(q3 - q1, F.lit(LEAST_SPREAD))).alias(ratio)
 
-        return F.struct("n", *[limit(r) for r in RATIOS]).alias(label)
+        def bound(ratio: str) -> Column:
+            q1, q2 = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.5))
+            return (MARGIN * (q2 + SPREADS * F.greatest(2 * (q2 - q1), F.lit(LEAST_SPREAD)))).alias(f"most_{ratio}")
+
+        return F.struct("n", *[limit(r) for r in RATIOS], *[bound(r) for r in RATIOS]).alias(label)
 
     own = sketches.select(outer, inner, limits(sketches, "own"))
     parent = by_outer.select(F.col(outer).alias("_outer"), limits(by_outer, "parent"))
@@ -136,9 +146,14 @@ def group_limits(measured: DataFrame, groups: tuple[str, str]) -> DataFrame:
     chosen = F.when(F.col("own.n") >= MIN_GROUP, F.col("own")).when(
         F.col("parent.n") >= MIN_GROUP, F.col("parent")
     ).otherwise(F.col("whole"))
-    return joined.select(outer, inner, chosen.alias("_l")).select(
-        outer, inner, *[F.col(f"_l.{r}").alias(f"limit_{r}") for r in RATIOS]
-    )
+
+    def bounded(ratio: str) -> Column:
+        by_corpus = F.col(f"whole.most_{ratio}")
+        by_language = F.when(F.col("parent.n") >= MIN_GROUP, F.col(f"parent.most_{ratio}"))
+        most = F.coalesce(by_language, by_corpus) if ratio == "word_length" else F.least(by_language, by_corpus)
+        return F.least(F.col(f"_l.{ratio}"), most).alias(f"limit_{ratio}")
+
+    return joined.withColumn("_l", chosen).select(outer, inner, *[bounded(r) for r in RATIOS])
 
 
 def judge_quality(

@@ -53,6 +53,16 @@ def test_quality_counts(documents):
     assert quality.judge_quality(documents.limit(0)).count() == 0
 
 
+def test_a_source_of_mostly_junk_does_not_set_its_own_limits(spark):
+    # The junk is made up: words of symbols, and words in capitals.
+    junk = [" ".join(DRAW.choice(("#$%&", "*|*", w)) for w in prose(40).split()) for _ in range(150)]
+    junk += [prose(40).upper() for _ in range(150)]
+    rows = [(t, "xx", "bad", False) for t in junk] + [(prose(40), "xx", s, True) for s in ("bad", "one", "two") for _ in range(250)]
+    table = spark.createDataFrame(rows, "text string, lang string, source string, clean boolean")
+    got = quality.judge_quality(table).collect()
+    assert all(r.kept == r.clean for r in got)
+
+
 def test_passages_are_found_at_their_place(spark, documents):
     items = [(1, BASE), (2, "one two"), (3, None), (4, "  "), (5, BASE)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
