@@ -79,6 +79,10 @@ def parse(source: str) -> Page:
     done, links = 0, 0
     for found in [*_MARKUP.finditer(source), None]:
         text = source[done : found.start() if found else len(source)]
+        tag = (found[3] or "").lower() if found else ""
+        # Text and inline tags outside any block open a body, as in browsers.
+        if at == top and text.strip():
+            at = page.open(top, "body", "")
         if text:
             page.pieces.append((at, text))
             if size := len(text) - text.count(" "):
@@ -89,9 +93,10 @@ def parse(source: str) -> Page:
         if not found:
             break
         done = found.end()
-        tag = (found[3] or "").lower()
         if not tag:
             continue
+        if at == top and not found[2] and tag not in _BLOCKS:
+            at = page.open(top, "body", "")
         page.counts[at][2] += 1
         if tag == "a":
             links = int(not found[2])
@@ -189,7 +194,10 @@ def example_pages() -> list[str]:
     some = lambda n: "".join(parts[i]() for i in draw.choice(len(parts), n, replace=False))
     body = lambda: f"<h1>{text(7)}</h1>" + "".join(f"<p>{text(int(draw.integers(3, 120)))}</p>" for _ in range(draw.integers(1, 9)))
     inner = lambda: some(1) if draw.random() < 0.3 else ""
-    return [f"<html><body>{some(3)}<article>{body()}{inner()}</article>{some(2)}</body></html>" for _ in range(150)]
+    lines = lambda: "<br>".join(text(int(draw.integers(3, 120))) for _ in range(draw.integers(1, 9)))
+    whole = [f"<html><body>{some(3)}<article>{body()}{inner()}</article>{some(2)}</body></html>" for _ in range(150)]
+    # Pages that are little more than text: the article stands for the body that such text opens.
+    return whole + [f"{some(1) if i % 3 == 0 else ''}<article>{lines()}{some(1) + lines() if i % 2 else ''}</article>" for i in range(100)]
 
 
 class TextExtractor:

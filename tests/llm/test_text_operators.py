@@ -223,3 +223,10 @@ def test_main_text_without_the_parts_around_it():
     )
     texts = extract(pa.array([page, "", "<<>></p><"]))[0]
     assert texts[0] == "A & B First bold line, which goes on. Second." and texts[1] == ""
+
+
+def test_main_text_outside_any_block():
+    one, two = (f"{prose(40)}. {prose(30)}." for _ in range(2))
+    bare = [one, f"{one}<br><br>{two}", f"<b>{one}</b> <i>{two}</i>", f"{one}<div class=menu><ul><li><a href=/>Home</a></ul></div>{two}"]
+    texts = pages.TextExtractor([])(pa.array(bare))[0]
+    assert texts == [one, f"{one} {two}", f"{one} {two}", f"{one} {two}"]
