@@ -7,10 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import contamination, languages, near_duplicates, packing, pages, quality, sharding, toxicity, urls
+from docketry.llm import (
+    contamination,
+    languages,
+    likelihood,
+    near_duplicates,
+    packing,
+    pages,
+    quality,
+    sharding,
+    toxicity,
+    urls,
+    vector_codes,
+)
 from docketry.session import read_table
 
-
 URL_RULES = [
     urls.Rule("block", "net", "/"),
     urls.Rule("allow", "example.net", "/en/"),
@@ -110,3 +121,17 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pages.extract_main_text(stored, pages.fit_extractor(stored), carry=["page_id", "url"])
     text = F.col("main_text").alias("text")
     return found.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a model of the documents not held out, a fifth of which are."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = likelihood.score_texts(documents, likelihood.fit_language_model(documents.where(~held_out)), carry=["doc_id"])
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as eight code numbers, with the error that this makes for it and for its label."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", label="label")
