@@ -92,3 +92,9 @@ def citation_tails(text: Column, max_len: int) -> Column:
     """
     pattern = MARKER + r"(?=([\s\S]{0," + str(int(max_len)) + r"}))"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
+
+
+def cites(text: Column, key: Column, exact: bool = False) -> Column:
+    """Whether a marker in ``text`` is followed by ``key``, with ``exact`` as a whole."""
+    end = r"(?![\p{L}\p{N}])" if exact else ""
+    return F.call_function("rlike", text, F.concat(F.lit(MARKER), literal_regex(key), F.lit(end)))

@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import dockets as D
+from docketry.operators.components import connected_members
 from docketry.operators.positions import dense_positions
 
+#: Characters after a marker by which citations meet keys; docket numbers are far shorter.
+SEED = 64
+
 
 def with_courts(opinions: DataFrame, courts: DataFrame) -> DataFrame:
     """Opinions with their court's jurisdiction and level."""
@@ -51,17 +55,19 @@ def extract_dockets(upper: DataFrame, text_col: str = "opinion") -> DataFrame:
 def lower_citations(keys: DataFrame, lower: DataFrame, exact: bool = False) -> DataFrame:
     """Distinct ``(jurisdiction, prefix, lower_id)``: each key-length prefix cited after a marker.
 
-    With ``exact`` a prefix counts only when no letter or digit follows it.
+    With ``exact`` a prefix counts only when no letter or digit follows it.  Only the first ``SEED``
+    characters of a citation travel.  A longer key meets the citations by its start, and the rest is
+    looked up in the few texts found so, so no key makes the citations of others longer.
     """
     longest = keys.agg(F.max(F.length("docket"))).first()[0] or 0
     tails = lower.select(
         F.col("opinion_id").alias("lower_id"),
         "jurisdiction",
-        F.explode_outer(D.citation_tails(F.col("opinion"), longest + 1)).alias("tail"),
+        F.explode_outer(D.citation_tails(F.col("opinion"), min(longest, SEED) + 1)).alias("tail"),
     ).where(F.col("tail").isNotNull())
     lengths = keys.select(
         "jurisdiction", F.substring("docket", 1, 1).alias("first"), F.length("docket").alias("n")
-    ).distinct()
+    ).where(F.col("n") <= SEED).distinct()
     pref = (
         tails.withColumn("first", F.substring("tail", 1, 1))
         .join(lengths, ["jurisdiction", "first"])
@@ -75,7 +81,22 @@ def lower_citations(keys: DataFrame, lower: DataFrame, exact: bool = False) -> D
     )
     if exact:
         pref = pref.where(~F.col("next").rlike(r"[\p{L}\p{N}]"))
-    return pref.select("jurisdiction", "prefix", "lower_id").distinct()
+    found = pref.select("jurisdiction", "prefix", "lower_id").distinct()
+    if longest > SEED:
+        found = found.unionByName(_long_citations(keys, lower, tails, exact))
+    return found
+
+
+def _long_citations(keys: DataFrame, lower: DataFrame, tails: DataFrame, exact: bool) -> DataFrame:
+    """As ``lower_citations``, for keys of more than ``SEED`` characters."""
+    seed = ["jurisdiction", "seed"]
+    long = keys.where(F.length("docket") > SEED).select(
+        "jurisdiction", F.col("docket").alias("prefix"), F.substring("docket", 1, SEED).alias("seed")
+    ).distinct()
+    starts = tails.select("jurisdiction", F.substring("tail", 1, SEED).alias("seed"), "lower_id").distinct()
+    texts = lower.select(F.col("opinion_id").alias("lower_id"), "opinion")
+    cited = long.join(starts, seed).join(texts, "lower_id")
+    return cited.where(D.cites(F.col("opinion"), F.col("prefix"), exact)).select("jurisdiction", "prefix", "lower_id")
 
 
 def match_dockets(keys: DataFrame, lower: DataFrame, exact: bool = False) -> DataFrame:
@@ -145,6 +166,32 @@ def docket_citation_counts(keys: DataFrame, lower: DataFrame) -> DataFrame:
     )
 
 
+def case_families(keys: DataFrame, lower: DataFrame) -> DataFrame:
+    """The opinions of each lawsuit: those connected by dockets that uppers carry and lowers cite in full.
+
+    ``family_id`` is the family's smallest opinion id.  Opinions meet at their docket, not in pairs, so a
+    docket shared by very many opinions is one large group.  Opinions without a tie have no row.
+    """
+    docket = ["jurisdiction", "docket"]
+    carried = keys.select("opinion_id", *docket, F.lit(True).alias("is_upper"))
+    cited = lower_citations(keys, lower, exact=True).select(
+        F.col("lower_id").alias("opinion_id"), "jurisdiction", F.col("prefix").alias("docket"), F.lit(False).alias("is_upper")
+    )
+    every = carried.unionByName(cited)
+    tied = every.groupBy(*docket).agg(F.count_if("is_upper").alias("up"), F.count_if(~F.col("is_upper")).alias("low"))
+    tied = tied.where((F.col("up") > 0) & (F.col("low") > 0)).select(*docket)
+    members = every.join(tied, docket, "left_semi").select(
+        F.col("opinion_id").alias("member"), F.struct(*docket).alias("group"), "is_upper"
+    ).checkpoint(eager=True)
+    families = connected_members(members).join(members.select("member", "is_upper").distinct(), "member")
+    sizes = families.groupBy("root").agg(
+        F.count_if("is_upper").alias("n_supreme"), F.count_if(~F.col("is_upper")).alias("n_appeal")
+    )
+    return families.join(sizes, "root").select(
+        F.col("member").alias("opinion_id"), F.col("root").alias("family_id"), "n_supreme", "n_appeal"
+    )
+
+
 def build_examples(links: DataFrame, upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Number link pairs 0, 1, ... in upper order and emit both sides.
 

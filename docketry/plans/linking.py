@@ -72,6 +72,12 @@ def docket_citation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.docket_citation_counts(c.keys, c.lower)
 
 
+def case_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All opinions of one lawsuit, across courts and repeated reviews."""
+    c = load_corpus(spark, tables_dir)
+    return L.case_families(c.keys, c.lower)
+
+
 def link_rate_by_jurisdiction_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = load_corpus(spark, tables_dir)
     return L.link_rate_by_jurisdiction_year(c.upper, c.keys, L.link_opinions(c.keys, c.lower))
