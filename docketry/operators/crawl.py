@@ -9,6 +9,8 @@ page, so loops end.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +127,48 @@ def assemble_corpus(parsed: DataFrame, chains: DataFrame, base: str = BASE, need
     )
 
 
+@dataclass
+class Snapshot:
+    """One crawl's cases, each url once per index, with the urls of its index pages and of all its pages."""
+
+    cases: DataFrame
+    indexes: DataFrame
+    pages: DataFrame
+
+
+def snapshot(parsed: DataFrame, corpus: DataFrame) -> Snapshot:
+    """The cases of a crawl's ``corpus``, as ``assemble_corpus`` gives it; of repeated links the first counts."""
+    pages = parsed.select("url").distinct()
+    first = corpus.where(F.col("url").isNotNull()).groupBy("index_url", "url").agg(
+        F.min_by(F.struct("title", "opinion", "summary"), "seq").alias("case")
+    )
+    cases = first.join(pages.withColumn("has_page", F.lit(True)), "url", "left")
+    return Snapshot(cases, index_links(parsed).select(F.col("page_url").alias("url")).distinct(), pages)
+
+
+def snapshot_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """``(index_url, url, title, change)``: cases ``added``, ``removed`` or ``changed`` from one crawl to the next.
+
+    Sites whose index page one of the crawls lacks are left out.  Texts are compared only where both
+    crawls have the case's page.
+    """
+    sites = before.indexes.union(after.indexes).distinct().join(before.pages, "url", "left_semi")
+    sites = sites.join(after.pages, "url", "left_semi").select(F.col("url").alias("index_url"))
+    old = before.cases.select("index_url", "url", F.struct("case", "has_page").alias("old"))
+    new = after.cases.select("index_url", "url", F.struct("case", "has_page").alias("new"))
+    both_read = F.col("old.has_page") & F.col("new.has_page")
+    text_changed = (F.col("old.case.opinion") != F.col("new.case.opinion")) | (F.col("old.case.summary") != F.col("new.case.summary"))
+    title_changed = ~F.col("old.case.title").eqNullSafe(F.col("new.case.title"))
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(title_changed | (both_read & text_changed), "changed")
+    )
+    title = F.when(F.col("new").isNull(), F.col("old.case.title")).otherwise(F.col("new.case.title"))
+    compared = old.join(new, ["index_url", "url"], "full_outer").join(sites, "index_url", "left_semi")
+    return compared.select("index_url", "url", title.alias("title"), change.alias("change")).where(F.col("change").isNotNull())
+
+
 def missing_case_pages(parsed: DataFrame, pages: DataFrame, stored: DataFrame, base: str = BASE,
                        needle: str = "In re") -> DataFrame:
     """Distinct linked case urls with no stored page: link count and last fetch status."""

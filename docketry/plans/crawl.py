@@ -6,14 +6,15 @@ an aggregate or a pointer-doubling walk over next links.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.operators import crawl as CR
 from docketry.operators.select import exclude_titles as _exclude_titles
 from docketry.operators.select import resolve_links as _resolve
-from docketry.session import read_table, spread, work_dir
+from docketry.session import read_table, stored, work_dir
 from docketry.sources import corpus as CO
 from docketry.sources import pages as PG
 
@@ -21,55 +22,59 @@ from docketry.sources import pages as PG
 class Crawl:
     """The raw fetches, the page standing for each url, and its parsed content."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, base: str = CR.BASE):
+    def __init__(self, pages: DataFrame, base: str = CR.BASE):
         self.base = base
-        self.pages = read_table(spark, tables_dir, "court_pages")
+        self.pages = pages
         # Every stored page has one parsed row, so later steps take the stored urls from here, not from the html.
-        self.parsed = PG.read_pages(PG.stored_pages(spread(self.pages))).persist(StorageLevel.MEMORY_AND_DISK)
+        self.parsed = stored(PG.read_latest_pages(pages), "parsed-pages")
 
     def chains(self) -> DataFrame:
         return CR.year_chains(self.parsed, self.base)
 
 
+def court_crawl(spark: SparkSession, tables_dir: str) -> Crawl:
+    return Crawl(read_table(spark, tables_dir, "court_pages"))
+
+
 def latest_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PG.latest_page_fetches(read_table(spark, tables_dir, "court_pages"))
 
 
 def extract_index_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CR.index_links(Crawl(spark, tables_dir).parsed)
+    return CR.index_links(court_crawl(spark, tables_dir).parsed)
 
 
 def extract_case_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CR.case_links(Crawl(spark, tables_dir).parsed)
+    return CR.case_links(court_crawl(spark, tables_dir).parsed)
 
 
 def exclude_titles(spark: SparkSession, tables_dir: str, needle: str = "In re") -> DataFrame:
-    return _exclude_titles(CR.case_links(Crawl(spark, tables_dir).parsed), "title", needle)
+    return _exclude_titles(CR.case_links(court_crawl(spark, tables_dir).parsed), "title", needle)
 
 
 def resolve_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = Crawl(spark, tables_dir)
+    c = court_crawl(spark, tables_dir)
     idx = CR.index_links(c.parsed).select(F.lit("index").alias("kind"), "page_url", "link_pos", "href")
     case = CR.case_links(c.parsed).select(F.lit("case").alias("kind"), "page_url", "link_pos", "href")
     return _resolve(idx.unionByName(case), "href", c.base, "url")
 
 
 def follow_pagination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Crawl(spark, tables_dir).chains()
+    return court_crawl(spark, tables_dir).chains()
 
 
 def pagination_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chains that stopped at a loop or at a next link to a missing page."""
-    c = Crawl(spark, tables_dir)
+    c = court_crawl(spark, tables_dir)
     return CR.chain_stops(c.chains(), c.parsed, c.parsed, c.base)
 
 
 def extract_opinion_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return CR.opinion_fields(Crawl(spark, tables_dir).parsed)
+    return CR.opinion_fields(court_crawl(spark, tables_dir).parsed)
 
 
 def missing_case_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = Crawl(spark, tables_dir)
+    c = court_crawl(spark, tables_dir)
     return CR.missing_case_pages(c.parsed, c.pages, c.parsed, c.base)
 
 
@@ -80,9 +85,9 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     as ``[]``), ``missing_case_pages`` and ``pagination_stops`` (Parquet).
     """
     out_dir = out_dir or work_dir(spark, "crawl")
-    c = Crawl(spark, tables_dir)
+    c = court_crawl(spark, tables_dir)
     chains = c.chains()
-    corpus = CR.assemble_corpus(c.parsed, chains, c.base).persist(StorageLevel.MEMORY_AND_DISK)
+    corpus = stored(CR.assemble_corpus(c.parsed, chains, c.base), "crawled-corpus")
     groups = CR.index_links(c.parsed).select(F.col("page_url").alias("index_url"), F.col("link_pos").alias("group_pos"))
     indexes = groups.select("index_url").distinct()
     CO.write_nested(corpus, groups, indexes, "index_url", "seq", f"{out_dir}/corpus")
@@ -91,6 +96,22 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return corpus
 
 
+def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases added, removed or changed on the court sites from each stored crawl to the next."""
+    pages = read_table(spark, tables_dir, "site_crawls")
+    numbers = sorted(r.crawl for r in pages.select("crawl").where("crawl is not null").distinct().collect())
+    snapshots = []
+    for number in numbers:
+        c = Crawl(pages.where(F.col("crawl") == number))
+        snapshots.append(CR.snapshot(c.parsed, CR.assemble_corpus(c.parsed, c.chains(), c.base)))
+    changes = [
+        CR.snapshot_changes(before, after).select(F.lit(number).cast("int").alias("crawl"), "*")
+        for number, before, after in zip(numbers[1:], snapshots, snapshots[1:])
+    ]
+    none = "crawl int, index_url string, url string, title string, change string"
+    return reduce(DataFrame.unionByName, changes) if changes else spark.createDataFrame([], none)
+
+
 # Expected-result SQL (DuckDB) for latest_page_fetches.
 LATEST_FETCHES_SQL = """
 WITH ok AS (

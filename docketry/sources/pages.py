@@ -67,16 +67,6 @@ def latest_page_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def stored_pages(pages: DataFrame) -> DataFrame:
-    """``(url, page_id, html)``: the page that stands for each url.
-
-    Only the narrow ``(url, page_id)`` choice is aggregated; the html stays
-    where it was read and meets that choice in a join on ``page_id``.
-    """
-    best = latest_page_fetches(pages).select("page_id")
-    return successful(pages).select("url", "page_id", "html").join(best, "page_id", "left_semi")
-
-
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         urls = batch.column("url").to_pylist()
@@ -92,6 +82,14 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pydict(rows, schema=_ARROW)
 
 
-def read_pages(stored: DataFrame) -> DataFrame:
-    """Parse stored pages once: links, next link, opinion and summary per page."""
-    return stored.select("url", "page_id", "html").mapInArrow(_read_batches, PARSED)
+def read_pages(pages: DataFrame) -> DataFrame:
+    """Parse successful fetches once: links, next link, opinion and summary per page."""
+    return successful(pages).select("url", "page_id", "html").mapInArrow(_read_batches, PARSED)
+
+
+def read_latest_pages(pages: DataFrame) -> DataFrame:
+    """``read_pages`` for the page that stands for each url.
+
+    Pages are parsed where they were read, so only what they hold meets the choice of fetches, not the html.
+    """
+    return read_pages(pages).join(latest_page_fetches(pages).select("page_id"), "page_id", "left_semi").select(*_ARROW.names)

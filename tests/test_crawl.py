@@ -62,9 +62,8 @@ def site(spark):
         [(pid, url, T0 + datetime.timedelta(hours=h), st, html) for pid, url, h, st, html in PAGES],
         "page_id long, url string, fetched_at timestamp, status int, html string",
     )
-    stored = PG.stored_pages(raw)
-    parsed = PG.read_pages(stored).cache()
-    return raw, stored, parsed
+    parsed = PG.read_latest_pages(raw).cache()
+    return raw, parsed.select("url", "page_id"), parsed
 
 
 def test_html_reader_rules():
@@ -108,8 +107,7 @@ def test_long_chain_is_walked_in_order(spark):
               f'<span class="next pagination page"><a href="/l/{i + 1}">n</a></span>' if i < n - 1 else "")
              for i in range(n)]
     raw = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp, status int, html string")
-    stored = PG.stored_pages(raw)
-    parsed = PG.read_pages(stored)
+    stored = parsed = PG.read_latest_pages(raw)
     chains = CR.follow_pagination(spark.createDataFrame([(f"{B}/l/0",)], "url string"), CR.next_links(parsed, stored), stored)
     assert sorted((r.page_pos, r.page_url) for r in chains.collect()) == [(i, f"{B}/l/{i}") for i in range(n)]
 
@@ -179,3 +177,48 @@ def test_crawl_matches_sequential_walk(spark, request, which, scratch):
     want = sequential_crawl(read_table(spark, tables_dir, "court_pages").toPandas())
     got = crawl.crawl_court_site(spark, tables_dir, out_dir=scratch).collect()
     assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_html_is_parsed_before_any_exchange(spark, site):
+    raw, _, _ = site
+    plan = PG.read_latest_pages(raw)._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.split("MapInArrow", 1)
+    assert "Join" in above and "Join" not in below.split("Project", 1)[0]
+    exchanges = [line for line in PG.read_latest_pages(raw)._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("html" in line for line in exchanges)
+
+
+def plain_changes(crawls):
+    """Compare consecutive crawls case by case, each walked page by page."""
+    numbers, found = sorted(set(crawls.crawl)), []
+    states = []
+    for number in numbers:
+        own = crawls[crawls.crawl == number]
+        stored = set(own[(own.status == 200) & own.html.notna()].url)
+        cases = {}
+        for index, _, _, _, title, url, opinion, summary in sequential_crawl(own):
+            if url is not None:
+                cases.setdefault((index, url), (title, opinion, summary))
+        states.append((stored, cases))
+    for number, (stored, cases), (stored_now, now) in zip(numbers[1:], states, states[1:]):
+        for index, url in cases.keys() | now.keys():
+            old, new = cases.get((index, url)), now.get((index, url))
+            if index not in stored or index not in stored_now:
+                continue
+            size = 3 if url in stored and url in stored_now else 1
+            change = "added" if old is None else "removed" if new is None else "changed" if old[:size] != new[:size] else None
+            if change:
+                found.append((number, index, url, (new or old)[0], change))
+    return found
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_recrawl_changes_match_a_plain_comparison(spark, request, which):
+    from docketry.plans import crawl
+    from docketry.session import read_table
+
+    folder = request.getfixturevalue(which)
+    want = plain_changes(read_table(spark, folder, "site_crawls").toPandas())
+    got = [tuple(r) for r in crawl.recrawl_changes(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert {change for *_, change in got} == {"added", "removed", "changed"}
