@@ -111,7 +111,7 @@ def assemble_corpus(parsed: DataFrame, chains: DataFrame, base: str = BASE, need
     links = resolve_links(exclude_titles(case_links(parsed), "title", needle), "href", base, "url")
     rows = listings.join(links.withColumnRenamed("page_url", "listing_url"), listings.page_url == F.col("listing_url"))
     rows = rows.select("index_url", "group_pos", "page_pos", "link_pos", "title", "url")
-    rows = dense_positions(rows, ["group_pos", "page_pos", "link_pos"], ["index_url"], out="seq")
+    rows = dense_positions(rows, ["group_pos", "page_pos", "link_pos"], ["index_url"], out="seq", narrow=True)
     rows = dense_positions(rows, ["page_pos", "link_pos"], ["index_url", "group_pos"], out="item_pos")
     fields = opinion_fields(parsed)
     out = rows.join(fields, "url", "left")

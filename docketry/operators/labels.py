@@ -60,11 +60,14 @@ def apply_annotations(
 
 
 def label_queue(labelled: DataFrame, reverse: bool = False) -> DataFrame:
-    """Unlabelled examples in the order a session offers them, with ``queue_pos``."""
+    """Unlabelled examples in the order a session offers them, with ``queue_pos``.
+
+    All columns are stored for the numbering, so leave out the opinions' texts.
+    """
     todo = labelled.where(F.col("labeled").isNull())
     order = "_order"
     todo = todo.withColumn(order, -F.col("example_id") if reverse else F.col("example_id"))
-    return dense_positions(todo, [order], out="queue_pos").drop(order)
+    return dense_positions(todo, [order], out="queue_pos", narrow=True).drop(order)
 
 
 def merge_labels(primary: DataFrame, secondary: DataFrame, order_col: str = "example_id") -> DataFrame:

@@ -198,7 +198,7 @@ def build_examples(links: DataFrame, upper: DataFrame, lower: DataFrame) -> Data
     Side ``training`` carries the lower opinion and side ``label`` the upper one.
     A lower kept by several uppers appears once per pair with that pair's id.
     """
-    numbered = dense_positions(links.select("upper_id", "lower_id"), ["upper_id"], out="example_id")
+    numbered = dense_positions(links.select("upper_id", "lower_id"), ["upper_id"], out="example_id", narrow=True)
     fields = ["title", "url", "opinion", "summary"]
     up = upper.select(F.col("opinion_id").alias("upper_id"), *fields)
     lo = lower.select(F.col("opinion_id").alias("lower_id"), *fields)

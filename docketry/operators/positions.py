@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketry.session import checkpoint_root
+from docketry.session import checkpoint_root, stored
 
 
 def dense_positions(
@@ -24,12 +24,17 @@ def dense_positions(
     group_cols: Sequence[str] = (),
     out: str = "pos",
     num_partitions: int | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group.
 
     ``group_cols`` + ``order_cols`` must identify rows uniquely and be non-null.
-    The result has every column of ``df`` plus ``out``.
+    The result has every column of ``df`` plus ``out``.  ``df`` is read three
+    times; with ``narrow``, for rows without long texts, it is stored first, so
+    that the joins behind it run once.
     """
+    if narrow:
+        df = stored(df, "rows-to-number")
     keys = list(group_cols) + list(order_cols)
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)

@@ -7,7 +7,6 @@ its ten heaviest terms, and the held-out opinions get their nearest centroid.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from docketry.operators import cluster as K
 from docketry.operators import linking as L
 from docketry.operators import select as S
 from docketry.operators import tfidf as TF
-from docketry.session import read_table, spread, work_dir
+from docketry.session import read_table, spread, stored, work_dir
 
 
 def supreme_opinions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +33,10 @@ def _split_docs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 
 def tfidf_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(split docs, training vectors, idf)``; docs and idf persisted for reuse."""
-    docs = _split_docs(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """``(split docs, training vectors, idf)``; docs and idf are stored for reuse."""
+    docs = stored(_split_docs(spark, tables_dir), "split-opinions")
     vectors, idf = TF.fit_tfidf(docs.where(F.col("split") == "train"))
-    return docs, vectors, idf.persist(StorageLevel.MEMORY_AND_DISK)
+    return docs, vectors, stored(idf, "term-weights")
 
 
 def fit_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,9 +57,9 @@ def cluster_opinions(
     """Fit k-means on training TF-IDF vectors, save the model, top terms and idf, assign held-out opinions."""
     out_dir = out_dir or work_dir(spark, "clusters")
     docs, train_long, idf = tfidf_model(spark, tables_dir)
-    train_long = train_long.persist(StorageLevel.MEMORY_AND_DISK)
+    train_long = stored(train_long, "training-vectors")
     vec_model = K.tfidf_vector_model(idf)
-    train_vec = K.tfidf_vectors(docs.where(F.col("split") == "train"), vec_model).persist(StorageLevel.MEMORY_AND_DISK)
+    train_vec = stored(K.tfidf_vectors(docs.where(F.col("split") == "train"), vec_model), "cluster-input")
     model = K.fit_clusters(train_vec, k=k, max_iter=max_iter, seed=seed)
     model.write().overwrite().save(f"{out_dir}/kmeans")
     vec_model.write().overwrite().save(f"{out_dir}/vectorizer")

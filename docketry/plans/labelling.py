@@ -16,6 +16,7 @@ from docketry.operators.reports import outcome_rates_by_court
 from docketry.operators.reports import outcome_rates_by_year as _outcome_rates
 from docketry.plans import linking as PL
 from docketry.session import read_table, work_dir
+from docketry.session import stored as written
 from docketry.sources import examples as E
 
 PRIMARY = "reviewer_a"
@@ -46,10 +47,10 @@ def _label_run(
 ) -> DataFrame:
     """Apply answers, write the set, and write what is left to label, in session order, as ``queue``."""
     stored = E.read_examples(spark, stored_path) if stored_path else None
-    done = labelled_examples(spark, tables_dir, annotator, stored=stored).persist()
+    done = written(labelled_examples(spark, tables_dir, annotator, stored=stored), name)
     out_dir = out_dir or work_dir(spark, name)
     E.write_examples(done.drop("opinion_id"), f"{out_dir}/{name}", dense=True)
-    LB.label_queue(done, reverse).select("queue_pos", "example_id", "title", "url").write.parquet(f"{out_dir}/queue")
+    LB.label_queue(done.select("example_id", "title", "url", "labeled"), reverse).drop("labeled").write.parquet(f"{out_dir}/queue")
     return done.select(*LABEL_COLUMNS)
 
 
@@ -74,14 +75,14 @@ def label_queue(
     spark: SparkSession, tables_dir: str, annotator: str = PRIMARY, reverse: bool = False
 ) -> DataFrame:
     """Examples the annotator still has to label, in session order."""
-    done = labelled_examples(spark, tables_dir, annotator)
+    done = labelled_examples(spark, tables_dir, annotator).select("example_id", "title", "url", "summary", "labeled")
     return LB.label_queue(done, reverse).select("queue_pos", "example_id", "title", "url", "summary")
 
 
 def _both_annotators(
     spark: SparkSession, tables_dir: str, examples: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    ex = examples if examples is not None else PL.label_examples(spark, tables_dir).persist()
+    ex = examples if examples is not None else written(PL.label_examples(spark, tables_dir), "label-examples")
     return (
         labelled_examples(spark, tables_dir, PRIMARY, ex),
         labelled_examples(spark, tables_dir, SECONDARY, ex),
@@ -104,7 +105,7 @@ def combine_annotator_labels(spark: SparkSession, tables_dir: str, out_dir: str
     ``label_totals`` (CSV) under ``out_dir``.
     """
     out_dir = out_dir or work_dir(spark, "combined")
-    merged = combined_labels(spark, tables_dir).persist()
+    merged = written(combined_labels(spark, tables_dir), "combined-labels")
     E.write_examples(merged.drop("opinion_id"), f"{out_dir}/combined_labels", dense=True)
     LB.missing_labels(merged).select("example_id", "title").write.mode("errorifexists").option(
         "header", True
@@ -141,7 +142,8 @@ def outcome_rates_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outcome_rates_by_court_level_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each supreme court affirmed or reversed, and each appeal court was, per year of its opinion."""
-    both = PL.examples(spark, tables_dir).select("example_id", "side", "opinion_id").persist()
+    both = PL.examples(spark, tables_dir).select("example_id", "side", "opinion_id")
+    both = written(both, "example-ids")
     merged = combined_labels(spark, tables_dir, both.where(F.col("side") == "label").drop("side"))
     ops = read_table(spark, tables_dir, "opinions").select("opinion_id", "court_id", "year")
     courts = read_table(spark, tables_dir, "courts").select("court_id", "level")

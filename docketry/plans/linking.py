@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators import linking as L
 from docketry.operators.reports import corpus_audit as _corpus_audit
-from docketry.session import read_table, spread, work_dir
+from docketry.session import read_table, spread, stored, work_dir
 from docketry.sources import examples as E
 
 
@@ -112,7 +112,7 @@ def link_court_opinions(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ``link_stats`` and ``corpus_audit`` as Parquet.  Returns both sides.
     """
     out_dir = out_dir or work_dir(spark, "examples")
-    both = examples(spark, tables_dir).persist()
+    both = stored(examples(spark, tables_dir), "linked-examples")
     for side, name in (("training", "training_data"), ("label", "label_data")):
         rows = both.where(F.col("side") == side).drop("side", "opinion_id")
         # Example ids already run 0, 1, 2, ... in pair order.

@@ -102,7 +102,7 @@ def test_vocabulary_and_held_terms(spark):
     assert {(r.term, r.doc_freq) for r in vocab.collect()} == {("a", 2), ("b", 3)}
     held = C.vectorize_binary(docs, vocab)
     assert sorted(map(tuple, held.collect())) == [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (3, "b")]
-    assert held._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+    assert held._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 0
 
 
 def test_thresholds_are_strict(spark):
@@ -181,3 +181,27 @@ def test_outcome_terms_equal_a_plain_count(spark, tables):
     assert got.keys() == want.keys() and want
     assert all(got[t][:3] == want[t][:3] and abs(got[t][3] - want[t][3]) < 1e-12 for t in want)
     assert PM.outcome_terms(spark, tables, min_docs=10**9).count() == 0
+
+
+def test_outcome_predictions_for_every_appeal_opinion(spark, big_tables, scratch):
+    from docketry.plans import linking as PL
+
+    quality = {r.label: r.test_auc for r in PM.outcome_model_from_lower_text(spark, big_tables, scratch).collect()}
+    assert quality["affirmed"] > 0.55
+    corpus = PL.load_corpus(spark, big_tables)
+    texts = {r.opinion_id: r.opinion for r in corpus.lower.select("opinion_id", "opinion").collect()}
+    rows = PM.predict_appeal_outcomes(spark, big_tables, scratch).collect()
+    assert sorted(r.opinion_id for r in rows) == sorted(texts)
+    assert {r.opinion_id for r in rows if r.reviewed} == {r.lower_id for r in PL.link_opinions(spark, big_tables).collect()}
+    by_text = {}
+    for r in rows:
+        chances = (r.p_affirmed, r.p_reversed, r.p_both)
+        assert all(0 <= p <= 1 for p in chances)
+        assert r.predicted == PM.OUTCOME_CLASSES[chances.index(max(chances))]
+        assert by_text.setdefault(texts[r.opinion_id], chances) == chances
+
+
+def test_without_a_model_there_are_no_predictions(spark, small_tables):
+    rows = PM.predict_appeal_outcomes(spark, small_tables).collect()
+    assert rows and all(r.predicted is None and r.p_affirmed is None for r in rows)
+    assert any(r.reviewed for r in rows)
