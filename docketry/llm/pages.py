@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,11 +30,12 @@ from docketry.llm.boosting import BoostedTrees
 TRAINING_PAGES, LONGEST_TRAINING_PAGE = 400, 200_000
 MAIN_TEXT = T.StructType([T.StructField("main_text", T.StringType())])
 
-_HIDDEN = "script|style|title|textarea|template|noscript|select|button|svg|iframe"
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+_HIDDEN = {
+    tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE)
+    for tag in "script style title textarea template noscript select button svg iframe".split()
+}
+_OPENING = re.compile(r"<(?:!--|(/?)([a-zA-Z][a-zA-Z0-9]*)|[!?/])")
+_TO_END_OF_TAG = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _BLOCKS = set(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -49,10 +51,45 @@ _SIDE_NAMES = set(
 )
 
 
+#: Words that only say where a named part lies or what shape it has.
+_PLACES = set("area bar block bottom box container inner left list main page primary right secondary section site top wrapper".split())
+#: What holds the whole page can't be one of its side parts, whatever its names say.
+_WHOLE_PAGE = {"document", "html", "body", "main"}
 #: The features that names give, and the one for a block named as main text.
 _BY_NAME, _MAIN_NAMED = [14, 15, 16, 17], 15
 
 
+def markup(source: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Tags, comments and hidden elements: start, end, whether it closes, tag ("" for what has no text) and attributes.
+
+    Takes time in proportion to the page, whatever is left open in it.
+    """
+    at, quotes_close = 0, True
+    while found := _OPENING.search(source, at):
+        tag, end = (found[2] or "").lower(), found.end()
+        if found[0] == "<!--":
+            at = source.find("-->", end) + 3
+            at = len(source) if at < 3 else at
+        else:
+            rest = _TO_END_OF_TAG.match(source, end) if quotes_close else None
+            # After a quote that never closes, quotes no longer hide the end of a tag.
+            quotes_close = rest is not None
+            at = rest.end() if rest else source.find(">", end) + 1
+            if not at:
+                return
+        attributes = source[end : at - 1]
+        if tag in _HIDDEN and not found[1]:
+            closed = _HIDDEN[tag].search(source, at)
+            tag, at = "", closed.end() if closed else len(source)
+        yield found.start(), at, bool(found[1]), tag, attributes
+
+
+def is_side_name(name: str) -> bool:
+    """Whether a whole class name, id or tag names a part beside the main text: ``site-footer``, not ``no-footer``."""
+    words = set(filter(None, re.split(r"[^a-z]+", name)))
+    return bool(words & _SIDE_NAMES) and words <= _SIDE_NAMES | _PLACES
+
+
 @dataclass
 class Page:
     """The block elements of a page in page order, and its text pieces with the block each is in."""
@@ -60,14 +97,17 @@ class Page:
     parent: list[int] = field(default_factory=list)
     tag: list[str] = field(default_factory=list)
     names: list[set[str]] = field(default_factory=list)
+    side: list[bool] = field(default_factory=list)
     pieces: list[tuple[int, str]] = field(default_factory=list)
     counts: list[list[int]] = field(default_factory=list)
 
     def open(self, parent: int, tag: str, attributes: str) -> int:
-        words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())} if attributes else set()
+        given = [n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()] if attributes else []
+        words = {w for name in given for w in re.split(r"[^a-z]+", name)}
         self.parent.append(parent)
         self.tag.append(tag)
         self.names.append(words | {tag})
+        self.side.append(tag not in _WHOLE_PAGE and any(map(is_side_name, [*given, tag])))
         self.counts.append([0, 0, 0, 0])  # characters, those in links, elements, sentence marks
         return len(self.parent) - 1
 
@@ -77,9 +117,8 @@ def parse(source: str) -> Page:
     page = Page()
     top = at = page.open(-1, "document", "")
     done, links = 0, 0
-    for found in [*_MARKUP.finditer(source), None]:
-        text = source[done : found.start() if found else len(source)]
-        tag = (found[3] or "").lower() if found else ""
+    for start, end, closes, tag, attributes in [*markup(source), (len(source), None, False, "", "")]:
+        text = source[done:start]
         # Text and inline tags outside any block open a body, as in browsers.
         if at == top and text.strip():
             at = page.open(top, "body", "")
@@ -90,24 +129,24 @@ def parse(source: str) -> Page:
                 own[0] += size
                 own[1] += size * (links > 0)
                 own[3] += text.count(".") + text.count(",")
-        if not found:
+        if end is None:
             break
-        done = found.end()
+        done = end
         if not tag:
             continue
-        if at == top and not found[2] and tag not in _BLOCKS:
+        if at == top and not closes and tag not in _BLOCKS:
             at = page.open(top, "body", "")
         page.counts[at][2] += 1
         if tag == "a":
-            links = int(not found[2])
+            links = int(not closes)
         if tag == "br" or tag in _BLOCKS:
             page.pieces.append((-1, " "))
         if tag not in _BLOCKS:
             continue
-        if not found[2]:
+        if not closes:
             while tag in _CLOSED_BY_NEXT.get(page.tag[at], ()):
                 at = page.parent[at]
-            at = page.open(at, tag, found[4])
+            at = page.open(at, tag, attributes)
         else:
             node = at
             while node != top and page.tag[node] != tag:
@@ -123,7 +162,7 @@ def features(page: Page, named: bool = True) -> np.ndarray:
     parent = np.array(page.parent)
     total = np.array(page.counts, np.float64)
     nodes, depth, siblings, place = np.ones(n), np.zeros(n), np.zeros(n), np.zeros(n)
-    side = np.array([bool(w & _SIDE_NAMES) for w in page.names], float) * named
+    side = np.array(page.side, float) * named
     main = np.array([bool(w & _MAIN_NAMES) - (w == {"body"}) for w in page.names], float) * named
     side_above, main_above = side.copy(), main.copy()
     before, after, last = np.zeros(n), np.zeros(n), {}
@@ -156,7 +195,7 @@ def marked_main(page: Page) -> np.ndarray | None:
     for i in range(1, len(inside)):
         # The article starts main text; a part named as something else ends it, and all below.
         starts = page.tag[i] == "article" or (page.tag[i] == "main" and "article" not in page.tag)
-        inside[i] = (inside[page.parent[i]] or starts) and not page.names[i] & _SIDE_NAMES
+        inside[i] = (inside[page.parent[i]] or starts) and not page.side[i]
     return inside if inside.any() else None
 
 
@@ -238,10 +277,10 @@ class TextExtractor:
 
 
 def fit_extractor(pages: DataFrame, html: str = "html") -> TextExtractor:
-    """An extractor that knows the layouts of ``pages``, from about ``TRAINING_PAGES`` of them."""
-    share = min(1.0, TRAINING_PAGES / max(1, pages.count()))
-    picked = pages.where(F.pmod(F.xxhash64(html), F.lit(1_000_000)) < int(share * 1_000_000))
-    read = picked.where(F.length(html) <= LONGEST_TRAINING_PAGE).select(F.col(html).alias("html"))
+    """An extractor that knows the layouts of ``pages``, from ``TRAINING_PAGES`` of them at most, drawn by row."""
+    short = pages.select(F.col(f"`{html}`").alias("html")).where(F.length("html") <= LONGEST_TRAINING_PAGE)
+    share = min(1.0, 2 * TRAINING_PAGES / max(1, pages.count()))
+    read = short.withColumn("draw", F.rand(7)).where(F.col("draw") < share).orderBy("draw").limit(TRAINING_PAGES)
     return TextExtractor([row.html for row in read.toLocalIterator()])
 
 

@@ -130,9 +130,9 @@ def train(positive: tuple, unlabelled: tuple, prior: float, seed: int = 7) -> To
 
 
 def _sampled_features(frame: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of about ``size`` rows, picked by a hash of their text, or of all if there are fewer."""
+    """The features of about ``size`` rows, drawn one by one, or of all if there are fewer."""
     share = min(1.0, size / max(1, frame.count()))
-    picked = frame.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) <= int(share * 1_000_000))
+    picked = frame.where(F.rand(7) < share)
     lists = with_columns(picked, text, FEATURES, feature_lists, []).toArrow().column("features").combine_chunks()
     return lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
 
