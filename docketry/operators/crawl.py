@@ -10,8 +10,9 @@ page, so loops end.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.operators.positions import dense_positions
@@ -169,6 +170,46 @@ def snapshot_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     return compared.select("index_url", "url", title.alias("title"), change.alias("change")).where(F.col("change").isNotNull())
 
 
+def case_versions(snapshots: list[tuple[int, Snapshot]]) -> DataFrame:
+    """One row per version of a case's title, opinion and summary, over numbered crawls.
+
+    A crawl sees a case that it lists and whose page it stored.  Successive sightings with equal texts
+    are one version, whatever the crawls between them missed; a text that returns later is a new one.
+    A case's last version is ``current`` if the latest crawl with its index page still lists the case.
+    """
+    listed = reduce(
+        DataFrame.unionByName,
+        [s.cases.select(F.lit(number).cast("int").alias("crawl"), "index_url", "url", "case", "has_page") for number, s in snapshots],
+    )
+    reached = reduce(
+        DataFrame.unionByName,
+        [s.indexes.join(s.pages, "url", "left_semi").select(F.col("url").alias("index_url")) for _, s in snapshots],
+    ).distinct()
+    latest = reduce(
+        DataFrame.unionByName,
+        [
+            reached.join(s.pages.select(F.col("url").alias("index_url")), "index_url").withColumn("crawl", F.lit(number))
+            for number, s in snapshots
+        ],
+    ).groupBy("index_url").agg(F.max("crawl").alias("latest"))
+    case = Window.partitionBy("index_url", "url")
+    so_far = case.orderBy("crawl")
+    seen = listed.withColumn("last_listed", F.max("crawl").over(case)).where("has_page")
+    marked = seen.withColumn("starts", ~F.col("case").eqNullSafe(F.lag("case").over(so_far)))
+    numbered = marked.withColumn("version", F.sum(F.col("starts").cast("int")).over(so_far).cast("int"))
+    versions = numbered.groupBy("index_url", "url", "version").agg(
+        F.min("crawl").alias("first_crawl"),
+        F.max("crawl").alias("last_crawl"),
+        F.min_by("case", "crawl").alias("case"),
+        F.max("last_listed").alias("last_listed"),
+    )
+    is_last = F.col("version") == F.max("version").over(case)
+    return versions.withColumn("is_last", is_last).join(latest, "index_url").select(
+        "index_url", "url", "version", "first_crawl", "last_crawl", "case.title", "case.opinion", "case.summary",
+        (F.col("is_last") & (F.col("last_listed") == F.col("latest"))).alias("current"),
+    )
+
+
 def missing_case_pages(parsed: DataFrame, pages: DataFrame, stored: DataFrame, base: str = BASE,
                        needle: str = "In re") -> DataFrame:
     """Distinct linked case urls with no stored page: link count and last fetch status."""

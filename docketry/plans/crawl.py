@@ -96,22 +96,38 @@ def crawl_court_site(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return corpus
 
 
-def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cases added, removed or changed on the court sites from each stored crawl to the next."""
+def site_snapshots(spark: SparkSession, tables_dir: str) -> list[tuple[int, CR.Snapshot]]:
+    """The cases of every stored crawl of the court sites, by crawl number."""
     pages = read_table(spark, tables_dir, "site_crawls")
     numbers = sorted(r.crawl for r in pages.select("crawl").where("crawl is not null").distinct().collect())
     snapshots = []
     for number in numbers:
         c = Crawl(pages.where(F.col("crawl") == number))
-        snapshots.append(CR.snapshot(c.parsed, CR.assemble_corpus(c.parsed, c.chains(), c.base)))
+        snapshots.append((number, CR.snapshot(c.parsed, CR.assemble_corpus(c.parsed, c.chains(), c.base))))
+    return snapshots
+
+
+def recrawl_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases added, removed or changed on the court sites from each stored crawl to the next."""
+    snapshots = site_snapshots(spark, tables_dir)
     changes = [
         CR.snapshot_changes(before, after).select(F.lit(number).cast("int").alias("crawl"), "*")
-        for number, before, after in zip(numbers[1:], snapshots, snapshots[1:])
+        for (_, before), (number, after) in zip(snapshots, snapshots[1:])
     ]
     none = "crawl int, index_url string, url string, title string, change string"
     return reduce(DataFrame.unionByName, changes) if changes else spark.createDataFrame([], none)
 
 
+def case_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each case's published text across the stored crawls of the court sites."""
+    snapshots = site_snapshots(spark, tables_dir)
+    none = (
+        "index_url string, url string, version int, first_crawl int, last_crawl int, "
+        "title string, opinion string, summary string, current boolean"
+    )
+    return CR.case_versions(snapshots) if snapshots else spark.createDataFrame([], none)
+
+
 # Expected-result SQL (DuckDB) for latest_page_fetches.
 LATEST_FETCHES_SQL = """
 WITH ok AS (

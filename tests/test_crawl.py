@@ -188,19 +188,24 @@ def test_html_is_parsed_before_any_exchange(spark, site):
     assert exchanges and not any("html" in line for line in exchanges)
 
 
-def plain_changes(crawls):
-    """Compare consecutive crawls case by case, each walked page by page."""
-    numbers, found = sorted(set(crawls.crawl)), []
+def plain_snapshots(crawls):
+    """Per crawl, its number, the urls it stored and its cases, each site walked page by page."""
     states = []
-    for number in numbers:
+    for number in sorted(set(crawls.crawl)):
         own = crawls[crawls.crawl == number]
         stored = set(own[(own.status == 200) & own.html.notna()].url)
         cases = {}
         for index, _, _, _, title, url, opinion, summary in sequential_crawl(own):
             if url is not None:
                 cases.setdefault((index, url), (title, opinion, summary))
-        states.append((stored, cases))
-    for number, (stored, cases), (stored_now, now) in zip(numbers[1:], states, states[1:]):
+        states.append((number, stored, cases))
+    return states
+
+
+def plain_changes(crawls):
+    """Compare consecutive crawls case by case."""
+    found, states = [], plain_snapshots(crawls)
+    for (_, stored, cases), (number, stored_now, now) in zip(states, states[1:]):
         for index, url in cases.keys() | now.keys():
             old, new = cases.get((index, url)), now.get((index, url))
             if index not in stored or index not in stored_now:
@@ -212,6 +217,25 @@ def plain_changes(crawls):
     return found
 
 
+def plain_versions(crawls):
+    """Follow each case from crawl to crawl."""
+    states, found = plain_snapshots(crawls), []
+    for index, url in {key for _, _, cases in states for key in cases}:
+        own = []
+        for number, stored, cases in states:
+            text = cases.get((index, url))
+            if text is None or url not in stored:
+                continue
+            if own and own[-1][2] == text:
+                own[-1][1] = number
+            else:
+                own.append([number, number, text])
+        listed = [(index, url) in cases for _, stored, cases in states if index in stored][-1]
+        for i, (first, last, text) in enumerate(own, 1):
+            found.append((index, url, i, first, last, *text, listed and i == len(own)))
+    return found
+
+
 @pytest.mark.parametrize("which", ["tables", "odd_tables"])
 def test_recrawl_changes_match_a_plain_comparison(spark, request, which):
     from docketry.plans import crawl
@@ -222,3 +246,29 @@ def test_recrawl_changes_match_a_plain_comparison(spark, request, which):
     got = [tuple(r) for r in crawl.recrawl_changes(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert {change for *_, change in got} == {"added", "removed", "changed"}
+
+
+@pytest.mark.parametrize("which", ["tables", "odd_tables"])
+def test_case_versions_match_a_plain_history(spark, request, which):
+    from docketry.plans import crawl
+    from docketry.session import read_table
+
+    folder = request.getfixturevalue(which)
+    want = plain_versions(read_table(spark, folder, "site_crawls").toPandas())
+    got = [tuple(r) for r in crawl.case_versions(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert {r[2] for r in got} >= {1, 2} and {r[-1] for r in got} == {True, False}
+
+
+def test_a_text_that_returns_is_a_new_version(spark):
+    # Made-up sightings of one case; the third crawl lists it without its page, the last no longer lists it.
+    texts = {1: ("a", True), 2: ("b", True), 3: ("", False), 4: ("b", True), 5: ("a", True), 6: None}
+    pages = spark.createDataFrame([("i",)], "url string")
+    kind = "index_url string, url string, case struct<title: string, opinion: string, summary: string>, has_page boolean"
+    crawls = []
+    for number, seen in texts.items():
+        rows = [("i", "c", (None, seen[0], ""), seen[1] or None)] if seen else []
+        crawls.append((number, CR.Snapshot(spark.createDataFrame(rows, kind), pages, pages)))
+    got = sorted(tuple(r)[2:] for r in CR.case_versions(crawls).collect())
+    assert got == [(1, 1, 1, None, "a", "", False), (2, 2, 4, None, "b", "", False), (3, 5, 5, None, "a", "", False)]
+    assert [r.current for r in CR.case_versions(crawls[:5]).orderBy("version").collect()] == [False, False, True]
