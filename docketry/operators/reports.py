@@ -81,6 +81,32 @@ def rates_by_parent_day(scored: DataFrame) -> DataFrame:
     )
 
 
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """Precision and recall per ``label`` where rows above each whole percentage are flagged.
+
+    ``scored`` has ``label``, ``probability`` and ``target`` (0 or 1).  Rows are first counted by how many
+    thresholds their probability exceeds, so the curve is built from at most 102 counts per label.
+    Precision is null where nothing is flagged, recall where no target is 1.
+    """
+    percents = F.sequence(F.lit(0), F.lit(100))
+    passed = F.size(F.filter(percents, lambda t: F.col("probability") > t / 100))
+    counts = scored.groupBy("label", passed.alias("passed")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("target"), F.lit(0)).cast("long").alias("hits")
+    )
+    flagged = F.col("passed") > F.col("threshold_pct")
+    curve = counts.withColumn("threshold_pct", F.explode(percents)).groupBy("label", "threshold_pct").agg(
+        F.sum("n").alias("n_test"),
+        F.sum("hits").alias("n_actual"),
+        F.sum(F.when(flagged, F.col("n")).otherwise(0)).alias("n_flagged"),
+        F.sum(F.when(flagged, F.col("hits")).otherwise(0)).alias("n_hits"),
+    )
+    return curve.select(
+        "*",
+        F.try_divide("n_hits", "n_flagged").alias("precision"),
+        F.try_divide("n_hits", "n_actual").alias("recall"),
+    )
+
+
 REPORTS = {
     "rates_by_parent": rates_by_parent,
     "rates_by_day": rates_by_day,

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.operators import classify as C
+from docketry.operators import reports as R
+from docketry.operators import select as S
 from docketry.operators import tfidf as TF
 from docketry.plans import clustering as PC
 from docketry.plans import models as PM
@@ -205,3 +207,51 @@ def test_without_a_model_there_are_no_predictions(spark, small_tables):
     rows = PM.predict_appeal_outcomes(spark, small_tables).collect()
     assert rows and all(r.predicted is None and r.p_affirmed is None for r in rows)
     assert any(r.reviewed for r in rows)
+
+
+def test_threshold_curve_equals_plain_counts(spark, tables, scratch):
+    PM.train_polarity_classifiers(spark, tables, scratch)
+    docs = S.split_random(PM.labelled_comment_docs(spark, tables), "id")
+    rows = C.Classifiers.load(spark, scratch, PM.POLARITY_MODELS).score(docs, {"pos": "p_pos", "neg": "p_neg"}).collect()
+    curve = {(r.label, r.threshold_pct): r for r in PM.polarity_threshold_curve(spark, tables, scratch).collect()}
+    assert len(curve) == 2 * 101
+    for label in PM.POLARITY_MODELS:
+        test = [(r[f"p_{label}"], r[label]) for r in rows if r[f"{label}_split"] == "test"]
+        actual = sum(target for _, target in test)
+        for percent in range(101):
+            flagged = [target for p, target in test if p > percent / 100]
+            got = curve[label, percent]
+            assert (got.n_test, got.n_actual, got.n_flagged, got.n_hits) == (len(test), actual, len(flagged), sum(flagged))
+            assert got.precision == (sum(flagged) / len(flagged) if flagged else None)
+            assert got.recall == (sum(flagged) / actual if actual else None)
+        assert any(curve[label, t].n_flagged and curve[label, t].precision > actual / len(test) for t in range(101))
+
+
+def test_probabilities_on_a_threshold_are_not_flagged(spark):
+    rows = [("a", 0.0, 0), ("a", 0.29, 1), ("a", 1.0, 1), ("b", 0.5, 0)]
+    curve = R.threshold_curve(spark.createDataFrame(rows, "label string, probability double, target int"))
+    got = {(r.label, r.threshold_pct): tuple(r)[2:] for r in curve.collect()}
+    assert got["a", 0] == (3, 2, 2, 2, 1.0, 1.0)
+    assert got["a", 28][2] == 2 and got["a", 29][2] == 1
+    assert got["a", 100] == (3, 2, 0, 0, None, 0.0)
+    assert got["b", 49] == (1, 0, 1, 0, 0.0, None)
+
+
+def test_suggested_outcomes_agree_with_most_labels(spark, big_tables):
+    from docketry.plans import linking as PL
+
+    texts = {r.opinion_id: r.opinion for r in PL.load_corpus(spark, big_tables).upper.select("opinion_id", "opinion").collect()}
+    rows = PM.check_outcome_labels(spark, big_tables).collect()
+    assert sorted(r.opinion_id for r in rows) == sorted(texts)
+    by_text = {}
+    for r in rows:
+        assert r.suggested in PM.OUTCOME_CLASSES and 0 <= r.confidence <= 1
+        assert r.suspect == (r.label is not None and r.label != r.suggested)
+        assert by_text.setdefault(texts[r.opinion_id], (r.suggested, r.confidence)) == (r.suggested, r.confidence)
+    labelled = [r for r in rows if r.label]
+    assert sum(not r.suspect for r in labelled) > 0.7 * len(labelled)
+
+
+def test_without_enough_labels_no_outcome_is_suggested(spark, small_tables):
+    rows = PM.check_outcome_labels(spark, small_tables).collect()
+    assert rows and all(r.suggested is None and r.confidence is None and not r.suspect for r in rows)
