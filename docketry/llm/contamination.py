@@ -8,19 +8,24 @@ ASCII, with A-Z folded to a-z; the words' places in the original text are kept f
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketry.llm.batches import data, with_columns
+from docketry.llm.storage import stored
 from docketry.llm.words import ALPHANUMERIC_FOLDED, Words, words
 
 WINDOW = 13
-#: Words of benchmark text in one automaton, which takes about 1 KB for each.  A task holds one
-#: automaton at a time; more items than fit are looked for with one automaton after the other.
+#: Words of benchmark text in one automaton, which takes about 1 KB for each.  More items than fit are
+#: looked for in further scans, each with its own automaton.
 BLOCK_WORDS = 200_000
 #: A document is contaminated when at least one word in this many lies in a found passage.
 LEAST_SHARE = 20
@@ -32,7 +37,7 @@ FOUND = T.StructType(
         T.StructField("items", T.ArrayType(T.LongType())),
         T.StructField(
             "spans",
-            T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])),
+            T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("word", "to_word", "start", "end")])),
         ),
     ]
 )
@@ -79,33 +84,34 @@ class Passages:
                 items[owner[at]] |= holders
 
 
+def blocks(items: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """The items in turn, in lists of about ``BLOCK_WORDS`` words."""
+    block, room = [], BLOCK_WORDS
+    for item, text in items:
+        block.append((item, text))
+        room -= text.count(" ") + 1
+        if room <= 0:
+            yield block
+            block, room = [], BLOCK_WORDS
+    if block:
+        yield block
+
+
 class Scanner:
-    """Scans texts for the passages of all items, block by block."""
+    """Scans texts for the passages of one block of items; each task builds the automaton once."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.blocks: list[list[tuple[int, str]]] = [[]]
-        room = BLOCK_WORDS
-        for item, text in items:
-            if room <= 0:
-                self.blocks.append([])
-                room = BLOCK_WORDS
-            self.blocks[-1].append((item, text))
-            room -= text.count(" ") + 1
-        self.built: tuple[int, Passages] | None = None
-
-    def passages(self, block: int) -> Passages:
-        if self.built is None or self.built[0] != block:
-            self.built = None
-            self.built = block, Passages(self.blocks[block])
-        return self.built[1]
+        self.items = items
+        self.passages: Passages | None = None
 
     def __call__(self, texts: pa.Array) -> list:
+        if self.passages is None:
+            self.passages = Passages(self.items)
         found = words(texts, ALPHANUMERIC_FOLDED)
         owner = found.owners()
         edges = np.zeros(len(owner) + 1, np.int64)
         items: list[set[int]] = [set() for _ in range(len(texts))]
-        for block in range(len(self.blocks)):
-            self.passages(block).mark(found, owner, edges, items)
+        self.passages.mark(found, owner, edges, items)
         hit = np.cumsum(edges[:-1]) > 0
         n_hit = np.bincount(owner[hit], minlength=len(texts))
         spans = [character_spans(found, hit, texts, i) if n_hit[i] else [] for i in range(len(texts))]
@@ -113,7 +119,7 @@ class Scanner:
 
 
 def character_spans(found: Words, hit: np.ndarray, texts: pa.Array, i: int) -> list[dict[str, int]]:
-    """The runs of hit words of text ``i``, in characters of the original text."""
+    """The runs of hit words of text ``i``: in words, and in characters of the original text."""
     raw, at = data(texts)
     characters = np.cumsum((raw[at[i] : at[i + 1]] & 0xC0) != 0x80)
     own = slice(found.first[i], found.first[i + 1])
@@ -121,11 +127,58 @@ def character_spans(found: Words, hit: np.ndarray, texts: pa.Array, i: int) -> l
     turns = np.flatnonzero(inside[1:] != inside[:-1])
     begins, stops = found.starts[own] - at[i], found.ends[own] - at[i]
     return [
-        {"start": int(characters[begins[a]]) - 1, "end": int(characters[stops[b - 1] - 1])}
+        {
+            "word": int(a),
+            "to_word": int(b),
+            "start": int(characters[begins[a]]) - 1,
+            "end": int(characters[stops[b - 1] - 1]),
+        }
         for a, b in zip(turns[::2], turns[1::2], strict=True)
     ]
 
 
+def _merged(scans: DataFrame) -> DataFrame:
+    """One row per text from the scans of several blocks: all items, and the spans joined where they meet."""
+    span = scans.select("text_key", F.explode("spans").alias("span")).select("text_key", "span.*")
+    in_order = Window.partitionBy("text_key").orderBy("word", "to_word")
+    reached = F.max("to_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = span.withColumn("opens", F.coalesce(F.col("word") > reached, F.lit(True)).cast("int"))
+    joined = opened.withColumn("run", F.sum("opens").over(in_order)).groupBy("text_key", "run").agg(
+        *[F.min(c).alias(c) for c in ("word", "start")], *[F.max(c).alias(c) for c in ("to_word", "end")]
+    )
+    spans = joined.groupBy("text_key").agg(
+        F.sum(F.col("to_word") - F.col("word")).alias("n_hit"),
+        F.array_sort(F.collect_list(F.struct("word", "to_word", "start", "end"))).alias("spans"),
+    )
+    items = scans.select("text_key", F.explode("items").alias("item")).groupBy("text_key").agg(
+        F.array_sort(F.collect_set("item")).alias("items")
+    )
+    return spans.join(items, "text_key")
+
+
+def _scanned_in_blocks(documents: DataFrame, text: str, parts: Iterable[list[tuple[int, str]]], carry: list[str] | None) -> DataFrame:
+    """``documents`` scanned once for each block of items; only texts with a passage are stored and merged.
+
+    Equal texts hold equal passages, so a text's digest stands for it, however many rows have it.
+    """
+    key = F.sha2(F.col(f"`{text}`").cast("binary"), 256)
+    texts = documents.select(key.alias("text_key"), F.col(f"`{text}`").alias("text"))
+    scans = [
+        stored(with_columns(texts, "text", FOUND, Scanner(part), ["text_key"]).where("n_hit > 0").dropDuplicates(["text_key"]), "passages")
+        for part in parts
+    ]
+    merged = stored(_merged(reduce(DataFrame.unionByName, scans)), "passages")
+    new = [f.name for f in FOUND]
+    kept = [c for c in (documents.columns if carry is None else carry) if c.lower() not in new]
+    # The rows travel as one struct, so no column of theirs can clash with a name used here.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), key.alias("text_key"), F.col(f"`{text}`").alias("text"))
+    counted = with_columns(rows, "text", FOUND, Scanner([]), ["_row", "text_key"]).select("_row", "text_key", "n_words")
+    none = {"n_hit": F.lit(0).cast("long"), "items": F.array().cast("array<bigint>"), "spans": F.array().cast(FOUND["spans"].dataType)}
+    return counted.join(merged, "text_key", "left").select(
+        *[F.col("_row")[c].alias(c) for c in kept], "n_words", *[F.coalesce(c, empty).alias(c) for c, empty in none.items()]
+    )
+
+
 def find_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -137,15 +190,23 @@ def find_passages(
     """Every document with the benchmark passages that it holds.
 
     New columns: ``n_words``, ``n_hit`` (words inside a found passage), ``items`` (ids of the found
-    items, ascending), ``spans`` (the passages as character offsets into the original text, end
-    exclusive, overlapping ones joined) and ``contaminated`` (at least a twentieth of the words are
-    hit).  Null and empty texts have no words and are clean, items without words or without an id
-    are never found, and an empty benchmark finds nothing.  Repeated documents are each scanned;
-    items with equal text are all reported.  The items' texts are held by every task.  ``carry`` names the columns to keep (all by default);
-    a column named like a new one gives way to it.
+    items, ascending), ``spans`` (the passages as character offsets ``start`` and ``end`` into the
+    original text and as word numbers ``word`` and ``to_word``, ends exclusive, overlapping ones joined)
+    and ``contaminated`` (at least a twentieth of the words are hit).  Null and empty texts have no words
+    and are clean, items without words or without an id are never found, and an empty benchmark finds
+    nothing.  An empty table gives an empty result.  A very long text is scanned whole, by itself.
+    Repeated documents are each scanned; items with equal text are all reported.  The benchmark is read
+    in blocks of ``BLOCK_WORDS`` words: neither the driver nor a task holds more than one, or two while
+    the first is read, and the documents are scanned once for each.  ``carry`` names the columns to keep
+    (all by default); a column named like a new one gives way to it.
     """
     items = benchmark.select(F.col(item_id).cast("long"), F.col(item_text)).dropna()
-    scan = Scanner([tuple(row) for row in items.toLocalIterator()])
-    return with_columns(documents, text, FOUND, scan, carry).withColumn(
+    parts = blocks(tuple(row) for row in items.toLocalIterator())
+    first, second = next(parts, []), next(parts, None)
+    if second is None:
+        found = with_columns(documents, text, FOUND, Scanner(first), carry)
+    else:
+        found = _scanned_in_blocks(documents, text, chain([first, second], parts), carry)
+    return found.withColumn(
         "contaminated", (F.col("n_hit") > 0) & (LEAST_SHARE * F.col("n_hit") >= F.col("n_words"))
     )

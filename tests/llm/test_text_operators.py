@@ -74,6 +74,36 @@ def test_passages_are_found_at_their_place(spark, documents):
     assert not any(r.n_hit for r in contamination.find_passages(documents, benchmark.limit(0)).collect())
 
 
+@pytest.mark.parametrize("block_words", [contamination.BLOCK_WORDS, 40])
+def test_passages_equal_a_search_of_all_windows(spark, documents, monkeypatch, block_words):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
+    pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    long = TEXTS[10].split()
+    items = [(n, " ".join(long[at : at + size])) for n, (at, size) in enumerate([(0, 20), (20, 15), (30, 40), (500, 13), (900, 12), (2990, 10)])]
+    items += [(20, BASE), (21, "one two"), (22, "x"), (23, "E F"), (24, prose(50)), (25, None), (None, BASE), (20, "日本語 テスト")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    patterns = {}
+    for item, text in items:
+        own = re.findall(pattern, folded(text))
+        for k in range(max(1, len(own) - 12) if own and item is not None else 0):
+            patterns.setdefault(tuple(own[k : k + 13]), set()).add(item)
+    got = {r.doc_id: r for r in contamination.find_passages(documents, benchmark).collect()}
+    assert len(got) == len(TEXTS)
+    for i, text in enumerate(TEXTS):
+        own, hit, found = re.findall(pattern, folded(text)), set(), set()
+        for k in range(len(own)):
+            for size in {len(p) for p in patterns}:
+                if tuple(own[k : k + size]) in patterns and k + size <= len(own):
+                    hit |= set(range(k, k + size))
+                    found |= patterns[tuple(own[k : k + size])]
+        assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(own), len(hit), sorted(found))
+        assert {w for s in got[i].spans for w in range(s.word, s.to_word)} == hit
+        assert all(a.to_word < b.word for a, b in zip(got[i].spans, got[i].spans[1:]))
+        for s in got[i].spans:
+            assert re.findall(pattern, folded(text[s.start : s.end])) == own[s.word : s.to_word]
+    assert contamination.find_passages(documents.limit(0), benchmark).count() == 0
+
+
 def test_groups_equal_brute_force(documents):
     def shingles(text):
         words = re.findall(BLANK, folded(text))
