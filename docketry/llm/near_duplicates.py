@@ -10,8 +10,9 @@
 4. *Groups.*  Links are contracted to components.  Buckets whose members are still in different
    components get a further star around the best-connected member outside the first hub's
    component, until a round finds no new link.
-5. *The rest.*  What is still apart in a bucket then meets pair by pair.  A bitmap of each set tells
-   without error which of these pairs differ too much, so few full sets are compared.
+5. *The rest.*  What is still apart in a bucket then meets pair by pair.  Large buckets are parted
+   first: linked sets share one of their rarest shingles, so only sets that do so meet.  A bitmap of each
+   set tells without error which pairs differ too much, so few full sets are compared.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ SIMILAR_PERCENT = 80
 _EMPTY = np.uint64(2**64 - 1)
 #: 64-bit parts of the bitmap of a set.
 BITMAP = 16
-#: Members of a bucket that one task pairs with as many others.
+#: Members of a bucket that one task pairs with as many others; buckets of more members are parted.
 BLOCK = 256
+#: Shingles are ranked by how often their cell, one of this many, occurs.  Any ranking finds all pairs.
+CELLS = 1 << 18
 
 SKETCH = T.StructType(
     [
@@ -153,6 +156,43 @@ def _stars(members: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
+def rarest_shingles(counts: np.ndarray):
+    """The rarest shingles of each set, so many that two linked sets share one of them (prefix filtering)."""
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
+            owner = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((flat, counts[flat & (CELLS - 1)], owner))
+            first = np.concatenate([[0], np.cumsum(size)])
+            needed = size + 1 + (-SIMILAR_PERCENT * size) // 100
+            chosen = order[np.arange(len(order)) - first[owner] < needed[owner]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner[chosen])), pa.array(flat[chosen])], ["set_id", "shingle"]
+            )
+
+    return run
+
+
+def _parted(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with each large bucket parted into buckets of sets that share a rare shingle."""
+    held = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"))
+    small = members.join(held.where(F.col("held") <= BLOCK).select("bucket"), "bucket")
+    large = stored(members.join(held.where(F.col("held") > BLOCK).select("bucket"), "bucket"), "large-buckets")
+    if large.isEmpty():
+        return members
+    own = stored(sets.select("set_id", "shingles").join(large.select("set_id").distinct(), "set_id"), "large-sets")
+    cell = F.col("shingle").bitwiseAND(F.lit(CELLS - 1).cast("long"))
+    found = own.select(F.explode("shingles").alias("shingle")).groupBy(cell.alias("cell")).count().toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["count"].to_numpy()
+    rare = own.mapInArrow(rarest_shingles(counts), "set_id long, shingle long")
+    apart = large.join(rare, "set_id").withColumn("bucket", F.xxhash64("bucket", "shingle"))
+    return small.unionByName(apart.select(*members.columns))
+
+
 def _pairs_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of a bucket's members in different components, but for those that can't be linked.
 
@@ -161,7 +201,7 @@ def _pairs_apart(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     blocks = F.ceil(F.col("held") / BLOCK)
     dealt = (
-        members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")), "bucket")
+        members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "bucket")
         .join(sets.select("set_id", "bitmap"), "set_id")
         .select(
             "bucket",
@@ -249,7 +289,8 @@ def group_near_duplicates(
         others = open_buckets.join(outside.select("bucket", "own"), "bucket").where("component != own")
         found = stored(_confirmed(_stars(others, outside.drop("own")), sets), "links")
         components = _joined(components, found)
-    rest = stored(_confirmed(_pairs_apart(open_buckets, sets), sets), "links")
+    parted_buckets = _parted(open_buckets.select("bucket", "set_id", "n_shingles", "component"), sets)
+    rest = stored(_confirmed(_pairs_apart(parted_buckets, sets), sets), "links")
     if not rest.isEmpty():
         components = _joined(components, rest)
 

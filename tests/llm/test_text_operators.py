@@ -119,7 +119,9 @@ def test_groups_equal_brute_force(documents):
         assert (got[i].n_shingles, got[i].component_id, got[i].kept) == (len(sets[i]), smallest[g], smallest[g] == i)
 
 
-def test_all_groups_that_share_one_bucket_are_found(spark, monkeypatch):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_all_groups_that_share_one_bucket_are_found(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     monkeypatch.setattr(near_duplicates, "BANDS", 1)
     monkeypatch.setattr(near_duplicates, "ROWS", 1)
     bucket, texts = near_duplicates.sketches(2), []
@@ -131,6 +133,24 @@ def test_all_groups_that_share_one_bucket_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(10)}
 
 
+def test_a_large_bucket_is_parted_without_losing_similar_sets(spark):
+    # 600 made-up sets with a third of their shingles in common; every tenth has a near copy.
+    common, sets = [DRAW.getrandbits(62) for _ in range(20)], []
+    for i in range(600):
+        own = common + [DRAW.getrandbits(62) for _ in range(40)]
+        sets += [own] if i % 10 else [own, own[:-3] + [DRAW.getrandbits(62)]]
+    rows = [(i, sorted(s)) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "set_id long, shingles array<long>")
+    members = table.select(F.lit(1).cast("long").alias("bucket"), "set_id", F.size("shingles").cast("long").alias("n_shingles"), F.col("set_id").alias("component"))
+    met = {}
+    for r in near_duplicates._parted(members, table).collect():
+        met.setdefault(r.bucket, set()).add(r.set_id)
+    pairs = {pair for group in met.values() for pair in combinations(sorted(group), 2)}
+    similar = {(a, b) for a, b in combinations(range(len(sets)), 2) if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert len(similar) == 60 and similar <= pairs
+    assert len(pairs) < 2 * len(sets)
+
+
 def test_one_row_of_repeated_documents_stays(documents):
     twice = documents.where("doc_id in (1, 5, 6, 10)").unionByName(documents.where("doc_id in (5, 10)"))
     left = near_duplicates.drop_near_duplicates(twice)
