@@ -34,7 +34,7 @@ SIMILAR_PERCENT = 80
 _EMPTY = np.uint64(2**64 - 1)
 #: 64-bit parts of the bitmap of a set.
 BITMAP = 16
-#: Members of a bucket that one task pairs with as many others; buckets of more members are parted.
+#: Members of a bucket that one task pairs with as many others.
 BLOCK = 256
 #: Shingles are ranked by how often their cell, one of this many, occurs.  Any ranking finds all pairs.
 CELLS = 1 << 18
@@ -177,10 +177,15 @@ def rarest_shingles(counts: np.ndarray):
 
 
 def _parted(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` with each large bucket parted into buckets of sets that share a rare shingle."""
-    held = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("held"))
-    small = members.join(held.where(F.col("held") <= BLOCK).select("bucket"), "bucket")
-    large = stored(members.join(held.where(F.col("held") > BLOCK).select("bucket"), "bucket"), "large-buckets")
+    """``members`` with each large bucket parted into buckets of sets that share a rare shingle.
+
+    Pairing copies a row once for each block of its bucket, parting once for each of its rare shingles;
+    a bucket is large where parting makes fewer copies.
+    """
+    copies = 1 + F.avg("n_shingles") * (100 - SIMILAR_PERCENT) / 100
+    held = members.groupBy("bucket").agg((F.count(F.lit(1)) > BLOCK * copies).alias("large"))
+    small = members.join(held.where(~F.col("large")).select("bucket"), "bucket")
+    large = stored(members.join(held.where("large").select("bucket"), "bucket"), "large-buckets")
     if large.isEmpty():
         return members
     own = stored(sets.select("set_id", "shingles").join(large.select("set_id").distinct(), "set_id"), "large-sets")

@@ -133,7 +133,8 @@ def test_all_groups_that_share_one_bucket_are_found(spark, monkeypatch, block):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(10)}
 
 
-def test_a_large_bucket_is_parted_without_losing_similar_sets(spark):
+def test_a_large_bucket_is_parted_without_losing_similar_sets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     # 600 made-up sets with a third of their shingles in common; every tenth has a near copy.
     common, sets = [DRAW.getrandbits(62) for _ in range(20)], []
     for i in range(600):
