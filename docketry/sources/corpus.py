@@ -7,7 +7,7 @@ first year, an empty year as ``[]``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,8 +75,80 @@ def write_nested_corpus(opinions: DataFrame, courts: DataFrame, path: str) -> st
     return write_nested(records, groups, courts.select("court_id"), "court_id", "opinion_id", path)
 
 
+def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files that ``write_nested_corpus`` wrote, with their places, however large a file is.
+
+    Each of these lines holds one record or one bracket, so the parts of a file are read by different
+    tasks: places are counted within a part and shifted by the counts of the parts before it.  Records
+    have ``record`` (JSON), ``group_pos``, ``item_pos`` and ``seq``.  Every list also has a row without a
+    record, with ``is_null`` for one stored as null; that of the file's outer list has ``group_pos`` -1.
+    """
+    raw = spark.read.text(path)
+    court = F.col("court_id") if "court_id" in raw.columns else F.lit(None)
+    starts = F.col("value").isin("[", ",[", "null", ",null")
+    lines = raw.select(
+        court.cast("int").alias("court_id"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_part"),
+        F.monotonically_increasing_id().alias("_line"),
+        starts.cast("long").alias("_lists"),
+        (~starts & (F.col("value") != "]")).cast("long").alias("_records"),
+        F.col("value").isin("null", ",null").alias("is_null"),
+        F.when(~starts, F.ltrim(F.col("value"), F.lit(","))).alias("record"),
+    ).where("_lists + _records > 0")
+    part = ["_file", "_part"]
+    so_far = Window.partitionBy(*part).orderBy("_line").rowsBetween(Window.unboundedPreceding, 0)
+    is_list = F.col("_lists") == 1
+    lines = lines.withColumn("_is_list", is_list).withColumns({c: F.sum(c).over(so_far) for c in ("_lists", "_records")})
+    # Records before the latest list began.
+    lines = lines.withColumn("_first", F.max(F.when(F.col("_is_list"), F.col("_records"))).over(so_far))
+    earlier = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy(*part).agg(*[F.max(c).alias(f"{c}_here") for c in ("_lists", "_records", "_first")])
+    parts = parts.withColumns(
+        {f"{c}_before": F.coalesce(F.sum(f"{c}_here").over(earlier), F.lit(0)) for c in ("_lists", "_records")}
+    )
+    first_before = F.max(F.col("_first_here") + F.col("_records_before")).over(earlier)
+    parts = parts.select(*part, "_lists_before", "_records_before", first_before.alias("_first_before"))
+    seq = F.col("_records_before") + F.col("_records") - 1
+    first = F.greatest("_first_before", F.col("_records_before") + F.col("_first"))
+    return lines.join(parts, part).select(
+        "court_id",
+        "_file",
+        (F.col("_lists_before") + F.col("_lists") - 2).cast("int").alias("group_pos"),
+        F.when(~F.col("_is_list"), seq - first).cast("int").alias("item_pos"),
+        F.when(~F.col("_is_list"), seq).alias("seq"),
+        "is_null",
+        "record",
+    )
+
+
+def _case(record: str) -> Column:
+    return F.from_json(record, CASE, {"mode": "FAILFAST"})
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """What ``flatten_nested_corpus`` gives, from ``read_corpus_lines``."""
+    records = lines.where(F.col("record").isNotNull()).withColumn("r", _case("record"))
+    return records.select("court_id", "group_pos", "item_pos", "seq", *[F.col(f"r.{c}").alias(c) for c in _FIELDS])
+
+
+def year_lists_of_lines(lines: DataFrame) -> DataFrame:
+    """What ``parse_nested_corpus`` gives, from ``read_corpus_lines``: records are parsed before they meet."""
+    item = F.when(F.col("record").isNotNull(), F.struct("item_pos", _case("record").alias("r")))
+    lists = lines.groupBy("court_id", "_file", "group_pos").agg(
+        F.max("is_null").alias("is_null"), F.sort_array(F.collect_list(item)).alias("items")
+    )
+    records = F.when(~F.col("is_null"), F.transform("items", lambda i: i.r))
+    group = F.when(F.col("group_pos") >= 0, F.struct("group_pos", records.alias("records")))
+    files = lists.groupBy("court_id", "_file").agg(F.sort_array(F.collect_list(group)).alias("groups"))
+    return files.select("court_id", F.transform("groups", lambda g: g.records).cast(NESTED).alias("years"))
+
+
 def parse_nested_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """``(court_id, years)`` per stored file; ``court_id`` comes from the folder name."""
+    """``(court_id, years)`` per stored file; ``court_id`` comes from the folder name.
+
+    Files may have any layout, so each is read whole; see ``read_corpus_lines`` for large ones.
+    """
     raw = spark.read.text(path, wholetext=True)
     cid = F.col("court_id").cast("int") if "court_id" in raw.columns else F.lit(None).cast("int")
     return raw.select(cid.alias("court_id"), F.from_json("value", NESTED, {"mode": "FAILFAST"}).alias("years"))

@@ -65,6 +65,24 @@ def test_null_year_group_is_reported_and_skipped(spark, scratch):
     assert [(r.group_pos, r.item_pos, r.seq) for r in flat] == [(0, 0, 0), (3, 0, 1), (3, 1, 2)]
 
 
+def test_parts_of_a_corpus_file_are_read_by_different_tasks(spark, tables, scratch):
+    path = CO.write_nested_corpus(*(read_table(spark, tables, t) for t in ("opinions", "courts")), os.path.join(scratch, "c"))
+    os.makedirs(os.path.join(path, "court_id=99"))
+    with open(os.path.join(path, "court_id=99", "part-0.txt"), "w") as f:
+        f.write('[\n[\n{"title":",a"}\n,{"title":"]"}\n]\n,null\n,[\n]\n,[\n{"title":"b"}\n]\n]\n')  # made up for the test
+    whole = CO.parse_nested_corpus(spark, path)
+    expected = sorted(map(repr, CO.flatten_nested_corpus(whole).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = CO.read_corpus_lines(spark, path)
+        assert lines.select("_file").distinct().count() < spark.read.text(path).rdd.getNumPartitions()
+        assert sorted(map(repr, CO.records_of_lines(lines).collect())) == expected
+        assert sorted(map(repr, CO.year_lists_of_lines(lines).collect())) == sorted(map(repr, whole.collect()))
+        assert [tuple(r) for r in lines.where("is_null").select("court_id", "group_pos").collect()] == [(99, 1)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_write_by_year_prunes_to_one_year(spark, tables, scratch):
     path = os.path.join(scratch, "by-year")
     ops = read_table(spark, tables, "opinions")
