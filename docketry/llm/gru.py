@@ -173,13 +173,13 @@ class RecurrentModel:
         self._descend("memory", memory)
         return state
 
-    def train(self, rows: np.ndarray, seed: int = 7) -> None:
+    def train(self, rows: np.ndarray, seed: int = 7, passes: int = PASSES, lanes_at_once: int = LANES) -> None:
         """Learn from rows of consecutive tokens, of which each overlaps the next window by one."""
         draw = np.random.default_rng(seed)
-        for _ in range(PASSES):
+        for _ in range(passes):
             order = draw.permutation(len(rows))
-            for at in range(0, len(order), LANES):
-                lanes = rows[order[at : at + LANES]]
+            for at in range(0, len(order), lanes_at_once):
+                lanes = rows[order[at : at + lanes_at_once]]
                 state = np.zeros((len(lanes), STATE), np.float32)
                 for i in range(0, rows.shape[1] - 1, STEPS):
                     state = self.train_window(lanes[:, i : i + STEPS + 1], state)

@@ -3,8 +3,9 @@
 All words of the training texts are counted by Spark, and the counts never pass through one place as a
 whole.  The most frequent words are the tokens of a gated recurrent network; any other word is one token
 there, and its own share among the rest comes from its count.  The network starts from the counts of the
-whole corpus and learns what follows what from a bounded sample of it.  A small part of each probability
-comes from the counts alone, so no text is impossible.
+whole corpus and a first look at some of its rows.  From there each task goes on with all texts of its
+part of the corpus, and the mean of what the tasks learned is the model.  A small part of each
+probability comes from the counts alone, so no text is impossible.
 
 A text's tokens are its words between blanks, A-Z lower-cased, and one end.
 """
@@ -12,6 +13,7 @@ A text's tokens are its words between blanks, A-Z lower-cased, and one end.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +33,10 @@ from docketry.llm.words import BLANKS_FOLDED, words
 TOKENS, CLASSES = 4_096, 48
 #: Words whose counts every task holds (16 bytes each); the others' counts are joined.
 COMMON = 1 << 20
-#: The sample that the network learns from: rows of consecutive tokens.
+#: Rows of consecutive tokens that the network learns from at once, before and while the tasks go on with all texts.
 ROWS, ROW_TOKENS = 2_048, 256
+#: Rows that a task trains side by side, and weights that are averaged together.
+LANES, PIECE = 256, 4_096
 #: The part of each probability that comes from the counts alone.
 FLOOR = 0.05
 #: Distinct words that a task holds before it passes their counts on, and bytes of text read at once.
@@ -148,8 +152,11 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], n[order], np.minimum(order, other), other, int(total), int(distinct))
 
 
-def _sampled_rows(texts: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
-    """At most ``ROWS`` rows of consecutive tokens, drawn from all texts; each starts with the token before it."""
+def _first_rows(texts: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
+    """At most ``ROWS`` rows of consecutive tokens, drawn from all texts; each starts with the token before it.
+
+    They give all tasks the same start, without which the mean of their networks would mean little.
+    """
     share = min(1.0, 4 * ROWS * ROW_TOKENS / max(1, vocabulary.total))
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -172,6 +179,49 @@ def _sampled_rows(texts: DataFrame, text: str, vocabulary: Vocabulary) -> np.nda
     return rows.flatten().to_numpy().astype(np.int64).reshape(-1, ROW_TOKENS + 1)
 
 
+def _learn_all(texts: DataFrame, text: str, vocabulary: Vocabulary, network: RecurrentModel) -> None:
+    """Go on training ``network`` with every token of every text: the weighted mean of what each task learned."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
+    names = sorted(network.weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own = shared.value[0], deepcopy(shared.value[1])
+        rest, seen = np.array([END]), 0
+        for batch in batches:
+            read = batch.column(0).fill_null("")
+            for at, to in slices(read, SLICE):
+                tokens, _ = known.look_up(tokens_of(read.slice(at, to - at))[0])
+                seen, rest = seen + len(tokens), np.concatenate([rest, tokens])
+                n = (len(rest) - 1) // ROW_TOKENS
+                if n >= LANES:
+                    own.train(rest[np.arange(n)[:, None] * ROW_TOKENS + np.arange(ROW_TOKENS + 1)], passes=1, lanes_at_once=LANES)
+                    rest = rest[n * ROW_TOKENS :]
+        n = (len(rest) - 1) // ROW_TOKENS
+        if n:
+            own.train(rest[np.arange(n)[:, None] * ROW_TOKENS + np.arange(ROW_TOKENS + 1)], passes=1)
+        if len(rest) - 1 > n * ROW_TOKENS:
+            own.train(rest[None, n * ROW_TOKENS :], passes=1)
+        if seen:
+            weights = np.concatenate([own.weights[name].ravel() for name in names]).astype(np.float64) * seen
+            pieces = [weights[i : i + PIECE] for i in range(0, len(weights), PIECE)]
+            yield pa.RecordBatch.from_pydict({"piece": range(len(pieces)), "seen": [seen] * len(pieces), "weights": pieces})
+
+    def mean(pieces: pa.Table) -> pa.Table:
+        sums = sum(w.values.to_numpy() for w in pieces.column("weights")) / sum(pieces.column("seen").to_pylist())
+        return pa.table({"piece": pieces.column("piece")[:1], "weights": [sums]})
+
+    # A task that saw few texts would learn them by heart, so small corpora are read by fewer tasks.
+    tasks = max(1, vocabulary.total // (ROWS * ROW_TOKENS))
+    learned = texts.select(F.col(f"`{text}`")).coalesce(tasks).mapInArrow(run, "piece long, seen long, weights array<double>")
+    means = learned.groupBy("piece").applyInArrow(mean, "piece long, weights array<double>").toArrow().sort_by("piece")
+    if len(means):
+        weights, at = means.column("weights").combine_chunks().flatten().to_numpy().astype(np.float32), 0
+        for name in names:
+            shape = network.weights[name].shape
+            size = int(np.prod(shape))
+            network.weights[name], at = weights[at : at + size].reshape(shape), at + size
+
+
 @dataclass
 class LanguageModel:
     """What scoring needs: all counts as a stored table, and what every task holds of them with the network."""
@@ -182,14 +232,15 @@ class LanguageModel:
 
 
 def fit_language_model(texts: DataFrame, text: str = "text") -> LanguageModel:
-    """Count the tokens of all texts, and train the network on a sample of them.
+    """Count the tokens of all texts, and train the network on them.
 
     Null texts count as empty: they add an end.  Without any text, every word is equally unknown.
     """
     counts = stored(count_tokens(texts, text), "token-counts")
     vocabulary = _vocabulary(counts)
     network = RecurrentModel.untrained(vocabulary.token_counts(), CLASSES)
-    network.train(_sampled_rows(texts, text, vocabulary))
+    network.train(_first_rows(texts, text, vocabulary))
+    _learn_all(texts, text, vocabulary, network)
     return LanguageModel(counts, vocabulary, network)
 
 

@@ -52,6 +52,16 @@ def test_scores_by_counts_equal_plain_sums(spark, monkeypatch, texts, common):
     assert likelihood.score_texts(table.limit(0), model).count() == 0
 
 
+def test_the_network_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "ROWS", 8)
+    # Made up for the test: what the first rows miss, the other texts still teach.
+    monkeypatch.setattr(likelihood, "_first_rows", lambda *_: np.zeros((0, likelihood.ROW_TOKENS + 1), np.int64))
+    table = spark.createDataFrame([(sentence(200),) for _ in range(600)], "text string").repartition(3)
+    model = likelihood.fit_language_model(table)
+    sums = likelihood.score_texts(table, model).selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+    assert sums > 0.1
+
+
 def test_without_training_texts_all_words_are_unknown(spark):
     table = spark.createDataFrame([("a b",), (None,)], "text string")
     model = likelihood.fit_language_model(table.limit(0))
