@@ -91,8 +91,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~_held_out())
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     open_documents = documents.where(~_held_out())
-    toxic = open_documents.join(labels.where("toxic = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    model = toxicity.fit_toxicity(toxic, open_documents, prior)
+    # Ids alone meet the labels, and only the few drawn to train on fetch their texts, so no text is shuffled.
+    toxic_ids = open_documents.select("doc_id").join(labels.where("toxic = 1"), "doc_id", "left_semi").distinct()
+    drawn = F.broadcast(toxicity.drawn_ids(toxic_ids, "doc_id"))
+    model = toxicity.fit_toxicity(open_documents.join(drawn, "doc_id", "left_semi"), open_documents, prior)
     scored = toxicity.score_toxicity(documents, model, carry=["doc_id"])
     return scored.select("doc_id", _held_out().alias("held_out"), "score", F.col("toxic_pred").alias("predicted"))
 

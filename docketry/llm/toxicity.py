@@ -137,6 +137,12 @@ def _sampled_features(frame: DataFrame, text: str, size: int) -> tuple[np.ndarra
     return lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
 
 
+def drawn_ids(ids: DataFrame, column: str) -> DataFrame:
+    """About as many of the distinct ``ids`` as training reads toxic texts, or all if there are fewer."""
+    share = min(1.0, POSITIVES / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text") -> ToxicityModel:
     """A model from confirmed toxic texts and unlabelled ones, of which a share ``prior`` is toxic.
 

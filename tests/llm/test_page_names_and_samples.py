@@ -2,11 +2,12 @@
 
 import random
 import time
+import zlib
 
 import pyarrow as pa
 import pytest
 
-from docketry.llm import pages, toxicity
+from docketry.llm import pages, queries, toxicity
 
 DRAW = random.Random(9)
 
@@ -53,3 +54,23 @@ def test_copies_do_not_enlarge_a_sample(spark):
     others = spark.range(20_000).selectExpr("concat('text ', id) as text")
     _, first = toxicity._sampled_features(copies.union(others), "text", 9_000)
     assert 8_000 < len(first) < 10_000
+
+
+def test_texts_of_toxic_documents_are_not_shuffled(spark, tmp_path, monkeypatch):
+    # Words and labels are made up for this test.
+    documents = spark.range(40).selectExpr("id as doc_id", "concat('word ', id) as text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    documents.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    seen, fit = [], toxicity.fit_toxicity
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda toxic, *rest: seen.append(toxic) or fit(toxic, *rest))
+    monkeypatch.setattr(toxicity, "POSITIVES", 1_000)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        queries.document_toxicity(spark, str(tmp_path))
+        plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "text:string" in plan and "Exchange" not in plan.split("text:string")[0]
+    kept = {i for i in range(1, 40, 2) if zlib.crc32(str(i).encode()) % 4 != 2}
+    assert {r.doc_id for r in seen[0].collect()} == kept
