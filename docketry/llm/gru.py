@@ -106,15 +106,17 @@ class RecurrentModel:
         starts, sizes = first[:-1][order], np.diff(first)[order]
         before = np.concatenate([[END], tokens[:-1]])
         before[first[:-1][np.diff(first) > 0]] = END
+        # How many texts are longer than each number of steps.
+        running = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(sizes) else 0), side="right")
         states, at = np.zeros((len(order), STATE), np.float32), 0
-        while len(sizes) and at < sizes[0]:
-            held, places = [], []
-            while at < sizes[0] and sum(map(len, places)) < CHUNK:
-                running = int(np.searchsorted(-sizes, -at, side="left"))
-                where = starts[:running] + at
-                states = self.step(before[where], states[:running])[0]
+        while at < len(running):
+            held, places, n = [], [], 0
+            while at < len(running) and n < CHUNK:
+                where = starts[: running[at]] + at
+                states = self.step(before[where], states[: running[at]])[0]
                 held.append(states)
                 places.append(where)
+                n += len(where)
                 at += 1
             where = np.concatenate(places)
             found[where] = self.log_chances(np.concatenate(held), tokens[where])
@@ -122,7 +124,9 @@ class RecurrentModel:
 
     def _descend(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
         """AdaGrad, for all rows of a weight or the given ones."""
-        seen = self.slopes.setdefault(name, np.full(self.weights[name].shape, 1e-6, np.float32))
+        if name not in self.slopes:
+            self.slopes[name] = np.full(self.weights[name].shape, 1e-6, np.float32)
+        seen = self.slopes[name]
         seen[rows] += slope**2
         self.weights[name][rows] -= RATE * slope / np.sqrt(seen[rows])
 
@@ -166,10 +170,10 @@ class RecurrentModel:
             given.append((inputs, np.concatenate([at_keep, at_reset, at_fresh], axis=1)))
             memory += before.T @ at_held
             back = (back * keep + at_held @ self.weights["memory"].T) * (inputs != END)[:, None]
-        rows, place = np.unique(np.concatenate([i for i, _ in given]), return_inverse=True)
-        slope = np.zeros((len(rows), 3 * STATE), np.float32)
-        np.add.at(slope, place, np.concatenate([s for _, s in given]))
-        self._descend("inputs", slope, rows)
+        read = np.concatenate([i for i, _ in given])
+        order = np.argsort(read, kind="stable")
+        rows, starts = np.unique(read[order], return_index=True)
+        self._descend("inputs", np.add.reduceat(np.concatenate([s for _, s in given])[order], starts), rows)
         self._descend("memory", memory)
         return state
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -108,3 +109,17 @@ def test_the_gradient_follows_the_loss():
         less = loss()
         weight[place] += 0.02
         assert (more - less) / 0.04 == pytest.approx(slopes["memory"][place], abs=2e-4, rel=0.05)
+
+
+def test_a_long_text_takes_no_more_time_per_word():
+    model = gru.RecurrentModel.untrained(np.arange(50, 0, -1), 5)
+
+    def seconds(n):
+        spent = []
+        for _ in range(3):
+            start = time.process_time()
+            model.text_chances(np.ones(n, np.int64), np.array([0, n]))
+            spent.append(time.process_time() - start)
+        return min(spent) / n
+
+    assert seconds(8_000) < 2 * seconds(500)
